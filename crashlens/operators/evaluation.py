@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import presets
+from crashlens.operators.reshape import attach
 
 GRID = 99  # threshold grid t = k / 100, k = 1..99
 
@@ -158,7 +159,8 @@ def average_precision(scored: DataFrame, group_cols: Sequence[str] = (),
                                     F.count_if(F.col(y) == 1).alias("positives"))
     terms = cum.groupBy(*g).agg(
         F.sum(F.col("tp") * (F.col("cum_tp") / F.col("cum_cnt"))).alias("__ap_num"))
-    return totals.join(terms, g, "left").select(
+    joined = totals.join(terms, g, "left") if g else attach(totals, terms)
+    return joined.select(
         *g, "rows", "positives",
         F.when(F.col("positives") > 0, F.col("__ap_num") / F.col("positives")).alias("average_precision"))
 
