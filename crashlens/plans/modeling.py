@@ -311,10 +311,11 @@ def area_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global, per-zone, per-area and hierarchical thresholds on the promoted model's scores."""
     b, model = promoted_bundle(spark, data_dir)
     feats = features(spark, data_dir)
-    rows = feats.where(F.col("annee").isin(presets.VALIDATION_VINTAGE, presets.TEST_VINTAGE))
+    rows = feats.where(F.col("annee").isin(presets.VALIDATION_VINTAGE, presets.TEST_VINTAGE)).withColumn(
+        "area", F.col("departement")).withColumn(
+        "zone", F.when(F.col("agglomeration"), F.lit(2)).otherwise(F.lit(1)))
     s = scored(model, b.spec, rows).select(
-        "y", "p", F.col("departement").alias("area"),
-        F.when(F.col("agglomeration"), F.lit(2)).otherwise(F.lit(1)).alias("zone"),
+        "y", "p", "area", "zone",
         F.when(F.col("annee") == presets.VALIDATION_VINTAGE, F.lit("validation")).otherwise(F.lit("test"))
         .alias("split"))
     return evplans.compare_policies(s)
@@ -388,12 +389,11 @@ def top_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
                       "e.contribution")
 
 
-def score_with_bundle(spark: SparkSession, data_dir: str, rows: DataFrame, key: str) -> DataFrame:
-    """Probability, decision, threshold, version and top contributions of the promoted bundle."""
-    b, model = promoted_bundle(spark, data_dir)
-    train_rows = split(features(spark, data_dir), "train") if b.family == "logistic" else None
+def score_rows(spark: SparkSession, b: tr.Bundle, model: PipelineModel, rows: DataFrame, key: str,
+               train_rows: DataFrame | None = None) -> DataFrame:
+    """Probability, decision, threshold, version and top contributions of a loaded bundle."""
     probs = tr.predict(model, b.spec, rows).select(key, "probability")
-    contribs = ex.contributions(spark, b, model, rows, key, train_rows)
+    contribs = ex.contributions(spark, b, model, rows, key, train_rows).select(key, "contributions")
     out = probs.join(contribs, key, "left")
     return out.select(
         key, F.when(F.col("probability") >= b.threshold, F.lit("grave")).otherwise(F.lit("non_grave"))
@@ -402,6 +402,19 @@ def score_with_bundle(spark: SparkSession, data_dir: str, rows: DataFrame, key:
         top_k(F.col("contributions"), b.features).alias("top_contributions"))
 
 
+def promoted_for_scoring(spark: SparkSession, data_dir: str):
+    """The promoted bundle, its model, and the training rows a linear explanation needs."""
+    b, model = promoted_bundle(spark, data_dir)
+    train_rows = split(features(spark, data_dir), "train") if b.family == "logistic" else None
+    return b, model, train_rows
+
+
+def score_with_bundle(spark: SparkSession, data_dir: str, rows: DataFrame, key: str) -> DataFrame:
+    """Score rows with the promoted bundle, loaded once for the job."""
+    b, model, train_rows = promoted_for_scoring(spark, data_dir)
+    return score_rows(spark, b, model, rows, key, train_rows)
+
+
 def batch_score_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test year scored by the promoted bundle with its threshold and five top contributions;
     the scored table is written and read back."""
