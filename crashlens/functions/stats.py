@@ -13,6 +13,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from crashlens.functions.shipping import ship_by_value
 
@@ -68,7 +69,7 @@ def t_two_sided_p(t: float, df: float) -> float:
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _p_value(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([None if (pd.isna(a) or pd.isna(b)) else t_two_sided_p(float(a), float(b))
                       for a, b in zip(t, df)], dtype="float64")
