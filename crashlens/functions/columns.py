@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from crashlens import presets
 
-# White space removed at both ends of every raw value: ASCII controls tab to carriage
-# return, the blank, next-line and every Unicode separator (no-break spaces included).
-_WS = r"[\x{09}-\x{0D}\x{20}\x{85}\p{Z}]"
-_STRIP = rf"^{_WS}+|{_WS}+$"
+# White space removed at both ends of every raw value: ASCII controls tab to carriage return,
+# the blank, next-line, and every Unicode space, line and paragraph separator (no-break
+# spaces included).
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -27,7 +28,7 @@ def col_(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space, Unicode included; null stays null."""
-    return F.regexp_replace(col_(c), _STRIP, "")
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def strip_nonempty(c: str | Column) -> Column:

@@ -45,14 +45,14 @@ def run_suite(df: DataFrame, table: str, rules: Sequence[Rule], vintage: str = V
         aggs += [evaluated.alias(f"__e{i}"), F.count_if(_violation(r)).alias(f"__f{i}"),
                  F.count(r.column).alias(f"__p{i}")]
     per_vintage = df.groupBy(vintage).agg(*aggs)
+    entries = [F.struct(F.lit(r.name).alias("rule"), F.col(f"__e{i}").alias("evaluated"),
+                        F.col(f"__f{i}").alias("failed"), F.lit(r.mostly).alias("mostly"),
+                        F.col(f"__p{i}").alias("present"), F.lit(r.optional).alias("optional"))
+               for i, r in enumerate(row_rules)]
     parts = []
-    for i, r in enumerate(row_rules):
-        rows = per_vintage.select(
-            F.col(vintage).alias("vintage"), F.lit(r.name).alias("rule"),
-            F.col(f"__e{i}").alias("evaluated"), F.col(f"__f{i}").alias("failed"),
-            F.lit(r.mostly).alias("mostly"), F.col(f"__p{i}").alias("present"),
-            F.lit(r.optional).alias("optional"))
-        parts.append(rows)
+    if entries:
+        parts.append(per_vintage.select(F.col(vintage).alias("vintage"),
+                                        F.explode(F.array(*entries)).alias("e")).select("vintage", "e.*"))
     for r in [r for r in rules if r.kind == "unique"]:
         counts = df.where(F.col(r.column).isNotNull()).groupBy(vintage, r.column).count()
         rows = counts.groupBy(vintage).agg(

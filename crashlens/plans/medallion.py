@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,46 +61,49 @@ def bronze_ingest(spark: SparkSession, data_dir: str,
     """
     lake = _lake(spark, lake_dir, "lake")
     stamp = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    reports = []
-    for table in presets.ACCIDENT_TABLES:
-        raw = read_table(spark, data_dir, table).where(F.col("vintage").isin(list(vintages)))
-        bronze = clean.to_bronze(raw, stamp)
-        counts = {r["_millesime"]: r for r in bronze.groupBy("_millesime").agg(
-            F.count(F.lit(1)).alias("rows"), F.min("_source_file").alias("source_file")).collect()}
-        missing = [v for v in vintages if v not in counts]
-        if missing:
-            raise VintageMissing(f"{table}: no rows for vintages {missing}")
-        lk.write_vintages(bronze, lake.bronze(table))
-        reports += [(table, int(v), counts[v]["source_file"], int(counts[v]["rows"])) for v in vintages]
-    report = spark.createDataFrame(reports, "table_name string, vintage int, source_file string, rows bigint")
-    return report
+    bronze = {t: clean.to_bronze(read_table(spark, data_dir, t).where(F.col("vintage").isin(list(vintages))),
+                                 stamp) for t in presets.ACCIDENT_TABLES}
+    counts = union_all([b.groupBy("_millesime").agg(F.count(F.lit(1)).alias("rows"),
+                                                   F.min("_source_file").alias("source_file"))
+                        .withColumn("table_name", F.lit(t)) for t, b in bronze.items()]).collect()
+    found = {(r["table_name"], r["_millesime"]): r for r in counts}
+    missing = [(t, v) for t in presets.ACCIDENT_TABLES for v in vintages if (t, v) not in found]
+    if missing:
+        raise VintageMissing(f"no rows for (table, vintage) pairs {missing}")
+    in_parallel([lambda t=t, b=b: lk.write_vintages(b, lake.bronze(t)) for t, b in bronze.items()])
+    reports = [(t, int(v), found[(t, v)]["source_file"], int(found[(t, v)]["rows"]))
+               for t in presets.ACCIDENT_TABLES for v in vintages]
+    return spark.createDataFrame(reports, "table_name string, vintage int, source_file string, rows bigint")
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def in_parallel(tasks: list, workers: int = 4) -> list:
+    """Run independent Spark actions (one per table or dimension) as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
 def _bronze_counts(spark: SparkSession, lake: Lake, vintages: Sequence[int]) -> DataFrame:
-    parts = []
-    for table in presets.ACCIDENT_TABLES:
-        b = lk.read_layer(spark, lake.bronze(table), vintages)
-        parts.append(b.groupBy("_millesime").agg(
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(clean.silver_key().isNull()).alias("null_keys")).withColumn(
-            "table_name", F.lit(table)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all([lk.read_layer(spark, lake.bronze(t), vintages).groupBy("_millesime").agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(clean.silver_key().isNull()).alias("null_keys")).withColumn("table_name", F.lit(t))
+        for t in presets.ACCIDENT_TABLES])
 
 
 def build_silver(spark: SparkSession, lake: Lake, vintages: Sequence[int]) -> DataFrame:
     """Silver tables from Bronze; returns the per (table, vintage) cleaning report."""
-    outs = []
-    for table, spec in SILVER_SPECS.items():
-        silver = clean.to_silver(lk.read_layer(spark, lake.bronze(table), vintages), spec)
-        lk.write_vintages(silver, lake.silver(table))
-        outs.append(lk.read_layer(spark, lake.silver(table), vintages).groupBy("_millesime")
-                    .agg(F.count(F.lit(1)).alias("rows_out")).withColumn("table_name", F.lit(table)))
-    rows_out = outs[0]
-    for o in outs[1:]:
-        rows_out = rows_out.unionByName(o)
+    in_parallel([lambda t=t, spec=spec: lk.write_vintages(
+        clean.to_silver(lk.read_layer(spark, lake.bronze(t), vintages), spec), lake.silver(t))
+        for t, spec in SILVER_SPECS.items()])
+    rows_out = union_all([lk.read_layer(spark, lake.silver(t), vintages).groupBy("_millesime")
+                          .agg(F.count(F.lit(1)).alias("rows_out")).withColumn("table_name", F.lit(t))
+                          for t in SILVER_SPECS])
     report = _bronze_counts(spark, lake, vintages).join(rows_out, ["table_name", "_millesime"], "left")
     report = report.select(
         "table_name", F.col("_millesime").cast("int").alias("vintage"), "rows_in", "null_keys",
@@ -156,9 +161,7 @@ def load_gold(spark: SparkSession, lake: Lake, vintages: Sequence[int], drop_mis
     Order: label check (before the date filter), date filter, integrity checks, dimension
     upserts, then the facts of each loadable vintage replaced in one overwrite per vintage.
     """
-    wide = conformed_facts(spark, lake, vintages)
-    wide.write.mode("overwrite").parquet(lake.staging("assembled"))
-    wide = spark.read.parquet(lake.staging("assembled"))
+    wide = conformed_facts(spark, lake, vintages).persist(StorageLevel.MEMORY_AND_DISK)
     per = wide.groupBy("_millesime").agg(
         F.count_if("label_missing").alias("missing_labels"),
         F.count_if(~F.col("label_missing") & ~F.col("valid_date")).alias("invalid_dates"))
@@ -176,21 +179,20 @@ def load_gold(spark: SparkSession, lake: Lake, vintages: Sequence[int], drop_mis
     loadable = sorted(r["vintage"] for r in status.where("loadable").collect())
     if loadable:
         facts = facts.where(F.col("_millesime").isin(loadable))
-        for d in star.DIMENSIONS:
-            lk.upsert_dimension(spark, facts, lake.gold(d.name), d.natural, d.key, lake.staging(d.name))
+        in_parallel([lambda d=d: lk.upsert_dimension(spark, facts, lake.gold(d.name), d.natural, d.key,
+                                                     lake.staging(d.name)) for d in star.DIMENSIONS])
         keyed = facts
         for d in star.DIMENSIONS:
             dim = spark.read.parquet(lake.gold(d.name))
             keyed = keyed.join(dim, list(d.natural), "left")
-        keyed = keyed.select(*star.FACT_COLUMNS)
-        keyed.write.mode("overwrite").parquet(lake.staging("facts"))
-        keyed = spark.read.parquet(lake.staging("facts"))
+        keyed = keyed.select(*star.FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         dangling = keyed.where(F.col("date_key").isNull() | F.col("lieu_key").isNull()
                                | F.col("conditions_key").isNull() | F.col("collision_key").isNull())
         if dangling.limit(1).count():
             raise RuntimeError("dangling dimension keys in assembled facts")
-        for v in loadable:
-            lk.replace_vintage(spark, keyed, lake.gold("gold_fact_accident"), v)
+        lk.write_vintages(keyed, lake.gold("gold_fact_accident"))
+        keyed.unpersist()
+    wide.unpersist()
     return status
 
 
@@ -245,24 +247,13 @@ def medallion_run(spark: SparkSession, data_dir: str,
     Missing labels fail their vintage here (no drop mode).
     """
     lake, report, status = _gold(spark, data_dir, vintages, lake_dir, False)
-    bronze = [lk.read_layer(spark, lake.bronze(t), vintages).groupBy("_millesime").count()
-              for t in presets.ACCIDENT_TABLES]
-    silver = [lk.read_layer(spark, lake.silver(t), vintages).groupBy("_millesime").count()
-              for t in presets.ACCIDENT_TABLES]
-
-    def total(parts, name):
-        u = parts[0]
-        for p in parts[1:]:
-            u = u.unionByName(p)
-        return u.groupBy(F.col("_millesime").cast("int").alias("vintage")).agg(
-            F.sum("count").alias(name))
-
+    layers = spark.read.parquet(lake.report("silver_clean")).groupBy("vintage").agg(
+        F.sum("rows_in").alias("bronze_rows"), F.sum("rows_out").alias("silver_rows"))
     gate = report.groupBy("vintage").agg(F.bool_and("vintage_ok").alias("gate_ok"))
     facts = read_facts(spark, lake).groupBy(F.col("_millesime").cast("int").alias("vintage")).agg(
         F.count(F.lit(1)).alias("fact_rows"))
     years = spark.createDataFrame([(int(v),) for v in vintages], "vintage int")
-    out = (years.join(total(bronze, "bronze_rows"), "vintage", "left")
-           .join(total(silver, "silver_rows"), "vintage", "left").join(gate, "vintage", "left"))
+    out = years.join(layers, "vintage", "left").join(gate, "vintage", "left")
     if status is not None:
         out = out.join(status.select("vintage", "loadable"), "vintage", "left")
     else:

@@ -29,7 +29,7 @@ def read_layer(spark: SparkSession, path: str, vintages: Iterable[int] | None =
     """Read a layer table, pruned to the given vintages; a missing layer is an error."""
     if not path_exists(spark, path):
         raise FileNotFoundError(f"layer not found: {path}")
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    df = spark.read.parquet(path)
     if vintages is not None:
         df = df.where(F.col(partition).isin(list(vintages)))
     return df
