@@ -62,8 +62,8 @@ def test_quantile_estimate_lies_in_the_bucket_of_the_rank(spark):
     rng = np.random.default_rng(1)
     lat = rng.lognormal(-3.5, 1.0, 300)
     edges = metrics.LATENCY_EDGES
-    t0 = dt.datetime(2026, 11, 1, 0, 0, 30)
-    rows = [(i, t0 + dt.timedelta(seconds=int(i % 60)), "/v1/predict-severity", "serving-1", 200,
+    t0 = dt.datetime(2026, 11, 1, 0, 0, 1)    # every request falls in the minute (00:00, 00:01]
+    rows = [(i, t0 + dt.timedelta(seconds=int(i % 59)), "/v1/predict-severity", "serving-1", 200,
              float(x * 1000)) for i, x in enumerate(lat)]
     df = spark.createDataFrame(rows, "request_id long, received_at timestamp, endpoint string, "
                                      "instance string, status int, latency_ms double")
