@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens import presets
 from crashlens.operators.reshape import attach
+from crashlens.sources.tables import checkpointed
 
 GRID = 99  # threshold grid t = k / 100, k = 1..99
 
@@ -126,8 +127,9 @@ def prefix_sums(df: DataFrame, group_cols: Sequence[str], order: Sequence[F.Colu
     """
     g = list(group_cols)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *[F.asc(c) for c in g], *order).withColumn(
-        "__part", F.spark_partition_id())
+    # stored once: the local sums and the partition totals below must see the same partitions
+    ranged = checkpointed(df.repartitionByRange(n, *[F.asc(c) for c in g], *order).withColumn(
+        "__part", F.spark_partition_id()))
     local_w = (Window.partitionBy("__part", *g).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, 0))
     local = ranged

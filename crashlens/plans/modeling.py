@@ -125,9 +125,14 @@ def benchmark_runs(spark: SparkSession, data_dir: str, feature_set: str = "enric
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), feature_set, tuple(families))
     if key not in _RUNS:
         feats = presets.FEATURE_SETS[feature_set]
+        # the star schema is built once, then the families fit as concurrent Spark jobs
+        medallion.gold_lake(spark, data_dir)
+        with ThreadPoolExecutor(max_workers=len(families)) as pool:
+            results = list(pool.map(
+                lambda fam: evaluate_spec(spark, data_dir, tr.ModelSpec(fam, feats, tr.PRESETS[fam])),
+                families))
         runs = []
-        for fam in families:
-            r = evaluate_spec(spark, data_dir, tr.ModelSpec(fam, feats, tr.PRESETS[fam]))
+        for r in results:
             runs.append((r["family"], feature_set, r["val_threshold"], r["val_recall"], r["test_recall"],
                          r["test_macro_f1"], r["test_ap"], r["test_rows"], r["test_positives"],
                          r["version"], r["bundle"], r["params"]))

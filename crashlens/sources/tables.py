@@ -48,3 +48,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
+
+    Used where one plan reads the same rows twice and both reads must see identical rows in
+    identical partitions (range partitions are bounded by sampling, which can differ between
+    two evaluations). The stored copy also survives the loss of an executor.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
+    return df.checkpoint(eager=True)

@@ -155,3 +155,12 @@ def test_prefix_sums_cross_partitions(spark):
     rows = out.select("g", "o", "cum_v").collect()
     for r in rows:
         assert r["cum_v"] == r["o"] // 7 + 1
+
+
+def test_prefix_sums_number_shuffled_keys_exactly_once(spark):
+    n = 20000
+    keys = (spark.range(n).select(((F.col("id") * 7919) % n).alias("k"))
+            .repartition(16).distinct().withColumn("one", F.lit(1)))
+    out = ev.prefix_sums(keys, [], [F.asc("k")], ["one"], partitions=8)
+    got = sorted((r["k"], r["cum_one"]) for r in out.collect())
+    assert got == [(k, k + 1) for k in range(n)]
