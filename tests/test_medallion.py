@@ -149,3 +149,14 @@ def test_lake_on_test_tables(spark, sf001):
         dim = spark.read.parquet(os.path.join(root, "gold", d.name))
         assert facts.join(dim, d.key, "left_anti").count() == 0
         assert dim.groupBy(d.key).count().where("count > 1").count() == 0
+
+
+def test_feature_table_has_one_row_per_fact_at_the_larger_scale(spark, data_root):
+    d = os.path.join(data_root, "sf0.1")
+    lake = medallion.gold_lake(spark, d)
+    facts = medallion.read_facts(spark, lake)
+    feats = medallion.gold_feature_table(spark, d)
+    assert feats.count() == facts.count() == feats.select("accident_id").distinct().count()
+    for dim in star.DIMENSIONS:
+        table = spark.read.parquet(lake.gold(dim.name))
+        assert table.select(dim.key).distinct().count() == table.count()
