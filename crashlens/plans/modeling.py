@@ -273,8 +273,11 @@ def _fixed_boosted(feature_list: Sequence[str]) -> tr.ModelSpec:
 
 def date_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted model with and without month and hour; change in recall and macro F1."""
-    with_date = evaluate_spec(spark, data_dir, _fixed_boosted(ENRICHED))
-    without = evaluate_spec(spark, data_dir, _fixed_boosted([f for f in ENRICHED if f not in ("mois", "heure")]))
+    medallion.gold_lake(spark, data_dir)
+    specs = [_fixed_boosted(ENRICHED), _fixed_boosted([f for f in ENRICHED if f not in ("mois", "heure")])]
+    # the two fits are independent Spark jobs, run concurrently
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        with_date, without = pool.map(lambda spec: evaluate_spec(spark, data_dir, spec), specs)
     rows = [("with_date", with_date["val_threshold"], with_date["test_recall"], with_date["test_macro_f1"],
              with_date["test_rows"], None, None),
             ("without_date", without["val_threshold"], without["test_recall"], without["test_macro_f1"],
@@ -297,17 +300,21 @@ def traffic_gain_study(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("tmja").cast("double"), F.lit(0.0)).alias("tmja"),
         F.coalesce("ratio_pl", F.lit(0.0)).alias("ratio_pl"),
         F.col("tmja").isNotNull().cast("double").alias("has_traffic"))
-    out = []
-    for name, flist in (("enriched", ENRICHED), ("with_traffic", ENRICHED + TRAFFIC)):
+    def study(name: str, flist: Sequence[str]) -> list[tuple]:
         spec = _fixed_boosted(flist)
         b, model = fitted_bundle(spark, data_dir, spec, rows, tag="traffic")
         test = scored(model, spec, split(rows, "test")).withColumn("pred", F.col("p") >= b.threshold)
         both = test.withColumn("slice", F.lit("national")).unionByName(
             test.where("matched").withColumn("slice", F.lit("matched")))
         r = ev.with_rates(ev.confusion(both, ["slice"]))
-        for row in r.collect():
-            out.append((name, row["slice"], int(row["n"]), b.threshold, float(row["recall1"]),
-                        float(row["macro_f1"])))
+        return [(name, row["slice"], int(row["n"]), b.threshold, float(row["recall1"]),
+                 float(row["macro_f1"])) for row in r.collect()]
+
+    # the two fits are independent Spark jobs, run concurrently
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        parts = list(pool.map(lambda a: study(*a), (("enriched", ENRICHED),
+                                                    ("with_traffic", ENRICHED + TRAFFIC))))
+    out = [row for part in parts for row in part]
     return spark.createDataFrame(out, "feature_set string, slice string, n bigint, threshold double, "
                                       "recall double, macro_f1 double")
 
