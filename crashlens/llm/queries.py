@@ -7,7 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import packing, simhash, token_counts, token_store, warc
+from crashlens.llm import (
+    packing, quality_classifier, quality_rules, simhash, token_counts, token_store, warc,
+)
+from crashlens.llm.text import fold
 from crashlens.sources.tables import read_table, run_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -50,3 +53,23 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(pages, date).write.option("compression", "none").parquet(path)
     return warc.read_archives(spark.read.parquet(path), with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure all documents and judge them by the table of quality rules."""
+    return quality_rules.judge(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.Model:
+    """The quality model learned from labelled documents outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return quality_classifier.train(quality_classifier.training_rows(docs),
+                                    read_table(spark, data_dir, "labels", ["doc_id", "quality"]))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of all documents with a model learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    scored = quality_classifier.score(docs, quality_model(spark, data_dir))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= quality_classifier.CUT).cast("int").alias("predicted"))
