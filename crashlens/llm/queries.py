@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import (
-    packing, quality_classifier, quality_rules, simhash, token_counts, token_store, warc,
+    cover_tree, language_model, packing, quality_classifier, quality_rules,
+    simhash, token_counts, token_store, warc,
 )
 from crashlens.llm.text import fold
 from crashlens.sources.tables import read_table, run_dir
@@ -73,3 +74,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_classifier.score(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= quality_classifier.CUT).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a language model learned from four fifths of them."""
+    held_out = fold(F.col("doc_id"), 5) == 1
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).withColumn("train", ~held_out)
+    return language_model.score_texts(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more and name their groups."""
+    return cover_tree.near_duplicate_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), 0.95)
