@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import (
-    cover_tree, language_model, packing, quality_classifier, quality_rules,
-    simhash, token_counts, token_store, warc,
+    cover_tree, language_model, packing, pieces, quality_classifier,
+    quality_rules, simhash, token_counts, token_store, warc,
 )
 from crashlens.llm.text import fold
 from crashlens.sources.tables import read_table, run_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +89,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more and name their groups."""
     return cover_tree.near_duplicate_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), 0.95)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into SentencePiece ids and check that decoding restores them."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return pieces.encode_and_restore(docs, model, merges=True).drop("ids")
