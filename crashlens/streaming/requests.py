@@ -156,7 +156,8 @@ def alert_states(latency: DataFrame, errors: DataFrame, counts: DataFrame,
                  instances: tuple[str, ...] = INSTANCES) -> DataFrame:
     """rule, series, t, state for the latency, error-rate and instance-down rules."""
     spine = errors.select("t")
-    lat = latency.select("t", F.lit("latency_p95").alias("rule"), F.lit("").alias("series"),
+    observed = spine.join(latency, "t", "left").fillna(0, ["requests"])  # also minutes before the first scoring request
+    lat = observed.select("t", F.lit("latency_p95").alias("rule"), F.lit("").alias("series"),
                          (F.col("requests") == 0).alias("no_data"),
                          F.coalesce(F.col("p95_s") > p95_limit, F.lit(False)).alias("cond"),
                          F.lit(5).alias("hold"))

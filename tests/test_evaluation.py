@@ -19,10 +19,10 @@ def _scored(spark, ys, ps, group=None):
 
 
 def test_threshold_keeps_target_recall(spark):
-    s = _scored(spark, [0, 0, 0, 1, 1, 1, 1, 1], [.05, .10, .15, .60, .65, .70, .90, .95])
-    r = ev.calibrate_threshold(s, [], 0.8).first()
-    assert r["threshold"] == pytest.approx(0.65)
-    assert r["recall"] == pytest.approx(0.8)
+    s = _scored(spark, [1, 0, 1, 0, 1, 1], [.31, .44, .52, .58, .77, .83])
+    r = ev.calibrate_threshold(s, [], 0.7).first()  # three of the four positives reach 0.52
+    assert r["threshold"] == pytest.approx(0.52)
+    assert r["recall"] == pytest.approx(0.75)
 
 
 def test_threshold_falls_back_to_first_grid_point(spark):

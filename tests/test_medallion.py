@@ -94,14 +94,14 @@ def test_label_and_date_checks(spark):
     lieux = spark.createDataFrame([("2", 4)], "Num_Acc string, catr tinyint")
     for c in ("circ", "nbv", "vosp", "prof", "plan", "vma", "surf", "infra", "situ"):
         lieux = lieux.withColumn(c, F.lit(None).cast("tinyint"))
-    veh = spark.createDataFrame([("2", "A01", 7), ("2", "B01", 33), ("3", "A01", 13)], "Num_Acc string, num_veh string, catv tinyint")
+    veh = spark.createDataFrame([("2", "A01", 31), ("2", "B01", 15), ("2", "C01", 7), ("3", "A01", 1)], "Num_Acc string, num_veh string, catv tinyint")
     usa = spark.createDataFrame([("1", 1, 1), ("2", 3, 3), ("2", 1, 1)], "Num_Acc string, grav tinyint, catu tinyint")
     wide = {r["Num_Acc"]: r for r in star.assemble(carac, lieux, veh, usa).collect()}
     assert not wide["1"]["valid_date"]
     assert wide["3"]["label_missing"] and wide["3"]["label_reason"] == "no_people"
     facts = {r["accident_id"]: r for r in star.conform(star.assemble(carac, lieux, veh, usa)).collect()}
     f2 = facts["2"]
-    assert (f2["nb_vehicules"], f2["flag_2roues_motorise"], f2["flag_pieton"], f2["is_grave"]) == (2, True, True, True)
+    assert (f2["nb_vehicules"], f2["flag_2roues_motorise"], f2["flag_poids_lourd"], f2["is_grave"]) == (3, True, True, True)
     assert f2["nb_voies"] == -1 and f2["type_collision"] == "Sans collision" and f2["departement"] == "75"
     assert facts["1"]["heure"] == 23 and facts["1"]["departement"] == "2A"
     assert facts["1"]["type_collision"] == "Non renseigné" and facts["1"]["agglomeration"]
