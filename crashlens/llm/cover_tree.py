@@ -181,10 +181,10 @@ def compare(trees: pa.Table, cosine: float) -> pa.Table:
 
 
 def _pivots(vectors: DataFrame, cosine: float) -> dict[int, np.ndarray]:
-    """Centres by number of components: a bounded sample, thinned to over a quarter of the
+    """Centres by number of components: a bounded sample, thinned to over half the
     threshold's distance apart, so that a large group of near copies has one."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("embedding").collect()
-    apart, out = float(_distance(np.float64(cosine))) / 4, {}
+    apart, out = float(_distance(np.float64(cosine))) / 2, {}
     for _, units in unit_vectors(pa.array([r[0] for r in rows], pa.list_(pa.float64()))):
         kept: list[np.ndarray] = []
         for u in units:
