@@ -229,7 +229,7 @@ def search(spark: SparkSession, rows: DataFrame, family: str, feature_list: Sequ
     return out
 
 
-def random_search(spark: SparkSession, data_dir: str, families: Sequence[str] = ("logistic",),
+def random_search(spark: SparkSession, data_dir: str, families: Sequence[str] = presets.FAMILIES,
                   draws: int = presets.SEARCH_DRAWS, folds: int = presets.SEARCH_FOLDS) -> DataFrame:
     """Per family, 15 seeded draws scored by mean AP over 3 forward folds, best draw refit on
     all training years; returns every draw with its score and the refit's test AP."""

@@ -15,6 +15,7 @@ from crashlens import presets
 from crashlens.models import explain as ex
 from crashlens.models import train as tr
 from crashlens.operators import evaluation as ev
+from crashlens.plans import modeling
 from crashlens.plans.modeling import top_k
 
 
@@ -119,3 +120,23 @@ def test_top_five_by_absolute_value_ties_in_feature_order(spark):
     top = df.select(top_k(F.col("c"), names)).first()[0]
     assert [(t["feature"], t["contribution"]) for t in top] == [
         ("b", -0.5), ("c", 0.5), ("f", -0.3), ("e", 0.2), ("a", 0.1)]
+
+
+def _small_draws(family, rng):
+    """Draws of a few small trees, so that a search over every family stays short."""
+    if family == "logistic":
+        return {"C": 10 ** rng.uniform(-3, 2)}
+    size = "numTrees" if family == "random_forest" else "maxIter"
+    return {size: rng.randrange(2, 4), "maxDepth": rng.randrange(1, 3)}
+
+
+def test_random_search_covers_every_family(spark, monkeypatch):
+    rows = _planted(spark, 300).cache()
+    monkeypatch.setattr(modeling, "features", lambda *_: rows)
+    monkeypatch.setattr(modeling, "draw_params", _small_draws)
+    found = modeling.random_search(spark, "planted", draws=2, folds=1).collect()
+    assert sorted((r["family"], r["draw"]) for r in found) == sorted(
+        (family, draw) for family in presets.FAMILIES for draw in range(2))
+    best = [r for r in found if r["best"]]
+    assert sorted(r["family"] for r in best) == sorted(presets.FAMILIES)
+    assert all(r["refit_test_ap"] is not None for r in best)
