@@ -120,17 +120,22 @@ _RUNS: dict[tuple, str] = {}
 
 
 def benchmark_runs(spark: SparkSession, data_dir: str, feature_set: str = "enriched",
-                   families: Sequence[str] = presets.FAMILIES) -> DataFrame:
-    """The runs table (written once per application and input) with bundle paths."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), feature_set, tuple(families))
+                   families: Sequence[str] = presets.FAMILIES, draws: int = presets.SEARCH_DRAWS,
+                   folds: int = presets.SEARCH_FOLDS) -> DataFrame:
+    """The runs table (written once per application and input) with bundle paths.
+
+    Each family is fitted with the best draw of its search over the training years.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), feature_set, tuple(families),
+           draws, folds)
     if key not in _RUNS:
         feats = presets.FEATURE_SETS[feature_set]
         # the star schema is built once, then the families fit as concurrent Spark jobs
         medallion.gold_lake(spark, data_dir)
+        rows = features(spark, data_dir)
+        specs = [tuned_spec(spark, rows, fam, feats, draws, folds) for fam in families]
         with ThreadPoolExecutor(max_workers=len(families)) as pool:
-            results = list(pool.map(
-                lambda fam: evaluate_spec(spark, data_dir, tr.ModelSpec(fam, feats, tr.PRESETS[fam])),
-                families))
+            results = list(pool.map(lambda spec: evaluate_spec(spark, data_dir, spec), specs))
         runs = []
         for r in results:
             runs.append((r["family"], feature_set, r["val_threshold"], r["val_recall"], r["test_recall"],
@@ -229,6 +234,20 @@ def search(spark: SparkSession, rows: DataFrame, family: str, feature_list: Sequ
     return out
 
 
+def best_draw(results: Sequence[dict]) -> dict | None:
+    """The draw with the highest mean AP; None if no fold could be scored."""
+    return max((r for r in results if r["mean_ap"] is not None), key=lambda r: r["mean_ap"], default=None)
+
+
+def tuned_spec(spark: SparkSession, rows: DataFrame, family: str, feature_list: Sequence[str],
+               draws: int = presets.SEARCH_DRAWS, folds: int = presets.SEARCH_FOLDS) -> tr.ModelSpec:
+    """The family with the best draw of its search, which reads training rows only."""
+    best = best_draw(search(spark, rows, family, feature_list, draws, folds))
+    if best is None:
+        raise ValueError(f"no fold of the training years has severe accidents to score {family} on")
+    return tr.ModelSpec(family, tuple(feature_list), json.loads(best["params"]))
+
+
 def random_search(spark: SparkSession, data_dir: str, families: Sequence[str] = presets.FAMILIES,
                   draws: int = presets.SEARCH_DRAWS, folds: int = presets.SEARCH_FOLDS) -> DataFrame:
     """Per family, 15 seeded draws scored by mean AP over 3 forward folds, best draw refit on
@@ -237,7 +256,7 @@ def random_search(spark: SparkSession, data_dir: str, families: Sequence[str] =
     results = []
     for fam in families:
         res = search(spark, rows, fam, ENRICHED, draws, folds)
-        best = max((r for r in res if r["mean_ap"] is not None), key=lambda r: r["mean_ap"], default=None)
+        best = best_draw(res)
         refit_ap = None
         if best is not None:
             spec = tr.ModelSpec(fam, ENRICHED, json.loads(best["params"]))

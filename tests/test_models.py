@@ -140,3 +140,17 @@ def test_random_search_covers_every_family(spark, monkeypatch):
     best = [r for r in found if r["best"]]
     assert sorted(r["family"] for r in best) == sorted(presets.FAMILIES)
     assert all(r["refit_test_ap"] is not None for r in best)
+
+
+def test_benchmark_fits_the_best_draw_of_a_search_on_training_rows(spark, monkeypatch):
+    rows = _planted(spark, 300).cache()
+    monkeypatch.setattr(modeling, "features", lambda *_: rows)
+    monkeypatch.setattr(modeling.medallion, "gold_lake", lambda *_: None)
+    monkeypatch.setattr(modeling, "draw_params", _small_draws)
+    families = ("logistic", "boosted_leafwise")
+    runs = {r["family"]: r["params"] for r in modeling.benchmark_runs(
+        spark, "planted", families=families, draws=3, folds=1).collect()}
+    train = rows.where(F.col("annee") <= presets.TRAIN_LAST_VINTAGE)
+    for family in families:
+        draws = modeling.search(spark, train, family, presets.FEATURE_SETS["enriched"], 3, 1)
+        assert runs[family] == max(draws, key=lambda r: r["mean_ap"])["params"]
