@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.columns import haversine_m
 from crashlens.functions.stats import t_two_sided_p, welch_columns
 from crashlens.operators.spatial import interval_match, nearest_within
+from crashlens.plans.enrichment import measure_summary
 from crashlens.sources.xml import site_measurements
 
 
@@ -71,6 +72,20 @@ def test_site_measurements(spark):
     assert rows[1]["measured_at"] is None
 
 
+def test_measure_summary_finds_medians_without_gathering_values(spark, tmp_path):
+    # made-up publications: an odd number of flows, an even number of plausible speeds, repeated values
+    flows, speeds = [5, 9, 9, 12, 40, 41, 7], [50.5, 90.0, 90.0, 70.25, 110.0, 130.0, 250.0]
+    docs = [(i, DOC.replace(">504<", f">{f}<").replace(">97.5<", f">{v}<"))
+            for i, (f, v) in enumerate(zip(flows, speeds))]
+    spark.createDataFrame(docs, "publication_id bigint, payload string").write.parquet(
+        str(tmp_path / "datex_measurements.parquet"))
+    out = measure_summary(spark, str(tmp_path))
+    assert "median(" not in out._jdf.queryExecution().toString()
+    got = {r["measure"]: tuple(r)[1:] for r in out.collect()}
+    for name, values in (("flow", flows[:-1] + [12] * 7), ("speed", speeds[:-1])):
+        assert got[name] == pytest.approx((len(values), np.mean(values), np.median(values), min(values), max(values)))
+
+
 def test_student_t_probability():
     assert t_two_sided_p(0.0, 10.0) == pytest.approx(1.0)
     assert t_two_sided_p(2.228138851986, 10.0) == pytest.approx(0.05, abs=1e-9)
