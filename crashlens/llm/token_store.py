@@ -51,6 +51,15 @@ def _serialized(ids: np.ndarray) -> tuple[int, bytes]:
     return width, ids.astype(f"<u{width}").tobytes()
 
 
+def _training_span(ids: np.ndarray) -> bytes:
+    """At most SAMPLE_BYTES of the serialized ids, from a place that their checksum picks, so
+    that every part of long documents is as likely to shape the dictionary as their start."""
+    width, data = _serialized(ids)
+    spare = len(ids) - SAMPLE_BYTES // width
+    start = zlib.crc32(data) % (spare + 1) * width if spare > 0 else 0
+    return data[start:start + SAMPLE_BYTES]
+
+
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A zstandard dictionary from a bounded sample, SAMPLE_DOCS documents of SAMPLE_BYTES.
 
@@ -62,7 +71,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     def sample(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"s": pa.array(
-                [_serialized(ids)[1][:SAMPLE_BYTES] for _, ids in
+                [_training_span(ids) for _, ids in
                  encoded_texts(encoder, batch.column(0), end_id)], pa.binary())})
 
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")

@@ -85,6 +85,18 @@ def test_token_store_round_trip(spark, docs, empty, tmp_path):
     assert token_store.read_token_store(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_dictionary_learns_from_later_parts_of_long_documents(spark):
+    # made-up documents: random numbers, then one phrase again and again
+    phrase = " the driver of the second vehicle turned left at the crossing"
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(map(str, rng.integers(0, 10**6, 12_000))) + phrase * 4000) for i in range(40)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    dictionary = token_store.train_dictionary(made, "word_bpe_49k.json", 2)
+    ids = _tokenizer("word_bpe_49k.json").encode(phrase * 3, add_special_tokens=False).ids
+    period = len(ids) // 3
+    assert np.array(ids[period:2 * period], "<u2").tobytes() in dictionary
+
+
 def test_context_limits(docs, empty):
     sizes = np.array([len(_ids("byte_bpe_50k.json", t, [])) for _, t in _texts()])
     rows = token_counts.context_limits(token_counts.length_histogram(docs, "byte_bpe_50k.json")).collect()
