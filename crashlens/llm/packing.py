@@ -178,24 +178,18 @@ def _ranked(pieces: DataFrame, total: int) -> DataFrame:
             .withColumn("rank", F.col("rank") + F.col("first")).drop("cell", "first"))
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
-    """Pack all texts of ``docs`` (doc_id, text) into sequences of at most ``capacity`` ids.
+def place_pieces(pieces: DataFrame, plan: list[tuple[int, dict[int, int]]], columns: list[str]) -> DataFrame:
+    """``columns`` of each piece with its sequence_id and offset there, by a plan of its ``units``.
 
-    Returns one row per piece: doc_id, start (ids of its document before it), length, ids_crc32
-    (over little-endian unsigned 32-bit ids), doc_tokens, sequence_id and offset in the sequence.
-    Every id lies in exactly one piece; pieces of a sequence follow each other without gaps.
-    Repeated rows are packed each; a null doc_id stays null; other columns are ignored. An empty
-    table gives no rows.
+    Pieces need doc_id, start, length, ids_crc32 and units; those of equal units are dealt out by rank.
     """
-    pieces = stored(document_pieces(docs, tokenizer, end_id, capacity), "pieces")
-    histogram = {r["units"]: r["count"] for r in pieces.groupBy("units").count().collect()}
-    room = capacity // -(-capacity // UNITS)
-    spans, taken, sequences = [], dict.fromkeys(histogram, 0), 0
-    for times, pattern in plan_sequences(histogram, room):
+    spans, taken, sequences = [], {}, 0
+    for times, pattern in plan:
         slot = 0
         for units, each in pattern.items():
-            spans.append((units, taken[units], sequences, slot, each))
-            taken[units] += times * each
+            first = taken.get(units, 0)
+            spans.append((units, first, sequences, slot, each))
+            taken[units] = first + times * each
             slot += each
         sequences += times
     spans.sort()
@@ -208,12 +202,27 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) ->
             k = np.searchsorted(order, length << 48 | rank, "right") - 1
             turn = rank - first[k]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(base[k] + turn // each[k]), pa.array(slots[k] + turn % each[k])],
-                [*batch.schema.names[:5], "sequence_id", "slot"])
+                [*batch.columns[:-2], pa.array(base[k] + turn // each[k]), pa.array(slots[k] + turn % each[k])],
+                [*batch.schema.names[:-2], "sequence_id", "slot"])
 
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    placed = _ranked(pieces, sum(histogram.values())).select(*columns, "rank", "units").mapInArrow(
-        place, ", ".join(f"{c} bigint" for c in [*columns, "sequence_id", "slot"]))
+    kinds = dict(pieces.dtypes)
+    placed = _ranked(pieces, sum(taken.values())).select(*columns, "rank", "units").mapInArrow(
+        place, ", ".join([*(f"{c} {kinds[c]}" for c in columns), "sequence_id bigint", "slot bigint"]))
     before = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(*columns, "sequence_id",
                          F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+
+
+def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+    """Pack all texts of ``docs`` (doc_id, text) into sequences of at most ``capacity`` ids.
+
+    Returns one row per piece: doc_id, start (ids of its document before it), length, ids_crc32
+    (over little-endian unsigned 32-bit ids), doc_tokens, sequence_id and offset in the sequence.
+    Every id lies in exactly one piece; pieces of a sequence follow each other without gaps.
+    Repeated rows are packed each; a null doc_id stays null; other columns are ignored. An empty
+    table gives no rows.
+    """
+    pieces = stored(document_pieces(docs, tokenizer, end_id, capacity), "pieces")
+    histogram = {r["units"]: r["count"] for r in pieces.groupBy("units").count().collect()}
+    plan = plan_sequences(histogram, capacity // -(-capacity // UNITS))
+    return place_pieces(pieces, plan, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])

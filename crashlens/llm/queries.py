@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import (
-    cover_tree, language_model, packing, pieces, quality_classifier,
+    cover_tree, infill, language_model, packing, pattern_packing, phrases, pieces, quality_classifier,
     quality_rules, simhash, token_counts, token_store, warc,
 )
 from crashlens.llm.text import fold
@@ -96,3 +96,23 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return pieces.encode_and_restore(docs, model, merges=True).drop("ids")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best collocations of each language, mined from all documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents", ["lang", "text"]))
+
+
+def whole_documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into few sequences of 1024 tokens, cutting only those that are longer."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return pattern_packing.pack_whole(docs, BYTE_TOKENIZER, end_id=2, capacity=1024)
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn all documents into fill-in-the-middle examples, with checksums of each and of the text
+    restored from it."""
+    made = infill.fill_in_middle(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
