@@ -22,8 +22,9 @@ from crashlens.llm.packing import fullest, place_pieces
 from crashlens.llm.storage import stored
 
 UNITS = 512      # lengths are planned in 1/512 of a sequence, rounded up
-ROUNDS = 60      # of the fit; each lets ENTERING patterns more take part
+ROUNDS = 25      # of the fit; each lets ENTERING patterns more take part
 ENTERING = 40
+CLOSE = 0.01     # of the commonest length's count: smaller errors are left to the last step
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, units int"
 
@@ -71,8 +72,8 @@ def fit_repeats(patterns: np.ndarray, demand: np.ndarray) -> tuple[np.ndarray, n
     """Non-negative least squares: the patterns in use, and how often each is repeated.
 
     An active-set method. Those patterns enter that would lessen the error fastest; the best repeat
-    counts of all patterns in use follow from a linear system; a pattern whose count would fall below
-    zero leaves.
+    counts of all patterns in use follow from a linear system; patterns whose counts would fall below
+    zero leave. It ends when no pattern would lessen the error by much.
     """
     def matrix(rows: np.ndarray) -> np.ndarray:
         out = np.zeros((len(demand) + 1, len(rows)))
@@ -85,22 +86,16 @@ def fit_repeats(patterns: np.ndarray, demand: np.ndarray) -> tuple[np.ndarray, n
         gain = np.append(left, 0)[patterns].sum(axis=1) / np.sqrt((patterns >= 0).sum(axis=1))
         gain[used] = 0
         best = np.argsort(-gain, kind="stable")[:ENTERING]
-        best = best[gain[best] > 0.5]
-        if not len(best):
+        used = np.append(used, best[gain[best] > CLOSE * demand.max()])
+        if len(used) == len(times):
             break
-        used, times = np.append(used, best), np.append(times, np.zeros(len(best)))
-        while len(used):
+        while True:
             a = matrix(patterns[used])
-            aim = np.linalg.solve(a.T @ a + 1e-6 * np.eye(len(used)), a.T @ demand)
-            low = aim <= 1e-9
-            if not low.any():
-                times = aim
+            times = np.linalg.solve(a.T @ a + 1e-6 * np.eye(len(used)), a.T @ demand)
+            if (times > 0).all():
                 break
-            step = np.min(times[low] / np.maximum(times[low] - aim[low], 1e-12))
-            times = times + step * (aim - times)
-            stay = ~(low & (times <= 1e-9))
-            used, times = used[stay], times[stay]
-        left = demand - matrix(patterns[used]) @ times
+            used = used[times > 0]
+        left = demand - a @ times
     return patterns[used], times
 
 
