@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ SPACE = "▁"
 CAPACITY = 700_000   # words whose pieces a worker remembers between batches
 CELLS = 4_000_000    # substrings looked up at a time
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_MARKS = tuple(".,;:!?")
 _PRIME = np.uint64(0x100000001B3)
 _UNKNOWN = -1
 
@@ -45,6 +47,8 @@ class PieceCoder:
     def __init__(self, table: dict, merges: bool):
         self.merges, self.bytes = merges, table["bytes"]
         self.known: dict[str, bytes] = {}
+        self.aged: dict[str, bytes] = {}
+        self.marks_apart = not any(a.isalpha() and b in _MARKS for p in filter(None, table["pieces"]) for a, b in zip(p, p[1:]))
         used = [k for k, p in enumerate(table["pieces"]) if p]
         self.longest = max(len(table["pieces"][k]) for k in used)
         hashes = np.array([self._hash(table["pieces"][k]) for k in used], np.uint64)
@@ -133,27 +137,53 @@ class PieceCoder:
             out.append(found.astype("<u4").tobytes())
         return out
 
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) > CAPACITY:
-            self.known.clear()
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from memory or worked out; words not met lately are forgotten."""
+        if len(self.known) > CAPACITY // 2:
+            self.aged, self.known = self.known, {}
+        known, aged = self.known, self.aged
+        known.update((w, aged[w]) for w in words if w not in known and w in aged)
+        new = {w for w in words if w not in known}
+        # no piece joins a mark to the letter before it, so the word without the mark is all to learn
+        marked = {w for w in new if self.marks_apart and w[-1] in _MARKS and w[-2:-1].isalpha()}
         by_size: dict[int, list[str]] = {}
-        for word in words - self.known.keys():
+        for word in (new - marked) | ({part for w in marked for part in (w[:-1], w[-1])} - known.keys()):
             by_size.setdefault(len(word), []).append(word)
         for size, group in by_size.items():
             step = max(1, CELLS // (size * min(size, self.longest)))
             for k in range(0, len(group), step):
                 part = group[k:k + step]
-                self.known.update(zip(part, self._equal_length(part)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; an empty text has none."""
-        words = [_WORD.findall((SPACE + t).replace(" ", SPACE)) if t else [] for t in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-    def decode(self, ids: bytes) -> str:
-        parts = self.raw.take(pa.array(np.frombuffer(ids, "<u4")))
-        return b"".join(parts.to_pylist()).decode("utf-8", "replace")[1:]
+                known.update(zip(part, self._equal_length(part)))
+        known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
+        return [known[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts as one array, and each text's bounds in it; an empty text has none."""
+        uneven = np.asarray(pc.match_substring_regex(texts, f"^ |  | $|{SPACE}")).astype(bool)
+        split = pc.split_pattern(pc.if_else(pa.array(uneven), "", texts), " ")
+        bounds = np.asarray(split.offsets, dtype=np.int64)
+        coded = split.flatten().dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        values = [b""] * len(names)
+        real = [k for k, name in enumerate(names) if name]  # the only empty parts are empty texts
+        for k, ids in zip(real, self.look_up([SPACE + names[k] for k in real])):
+            values[k] = ids
+        index = np.array(coded.indices, dtype=np.int64)
+        for k in np.flatnonzero(uneven):
+            index[bounds[k]] = len(values)
+            values.append(b"".join(self.look_up(_WORD.findall((SPACE + texts[int(k)].as_py()).replace(" ", SPACE)))))
+        ends, data = _joined(pa.array(values, pa.large_binary()).take(pa.array(index)))
+        return np.frombuffer(data, "<u4"), ends[bounds] // 4
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, memoryview]:
+        """The bytes that the ids stand for, and where those of each id end."""
+        return _joined(self.raw.take(pa.array(ids)))
+
+
+def _joined(values: pa.LargeBinaryArray) -> tuple[np.ndarray, memoryview]:
+    """Where each value begins and the last one ends, in the bytes of them all."""
+    ends = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+    return ends - ends[0], memoryview(values.buffers()[2] or b"")[ends[0]:ends[-1]]
 
 
 def encode_and_restore(docs: DataFrame, model_path: str, merges: bool) -> DataFrame:
@@ -161,7 +191,8 @@ def encode_and_restore(docs: DataFrame, model_path: str, merges: bool) -> DataFr
 
     Returns doc_id, n_pieces, ids_crc32 (little-endian unsigned 32-bit ids), ids, and restored:
     the decoded text is the text. Null texts are empty and have no pieces. Only a text that holds
-    the model's own space sign comes back changed. Other columns are ignored.
+    the model's own space sign comes back changed. Repeated rows are encoded each; other columns are
+    ignored; an empty table gives no rows.
     """
     with open(model_path, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast({"table": piece_table(f.read())})
@@ -171,12 +202,16 @@ def encode_and_restore(docs: DataFrame, model_path: str, merges: bool) -> DataFr
         coder = memory.get("coder") or memory.setdefault("coder", PieceCoder(memory["table"], merges))
         for batch in batches:
             for lo, hi in text_slices(batch.column(1)):
-                texts = [t or "" for t in batch.column(1).slice(lo, hi - lo).to_pylist()]
-                ids = coder.encode(texts)
+                texts = pc.fill_null(batch.column(1).slice(lo, hi - lo).cast(pa.large_string()), "")
+                ids, bounds = coder.encode(texts)
+                ends, decoded = coder.decode(ids)
+                spans = list(zip(bounds.tolist(), bounds[1:].tolist()))
+                own = [ids[a:b].tobytes() for a, b in spans]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(lo, hi - lo), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    pa.array([zlib.crc32(x) for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                    pa.array([coder.decode(x) == t for x, t in zip(ids, texts)])],
+                    batch.column(0).slice(lo, hi - lo), pa.array(np.diff(bounds)),
+                    pa.array(list(map(zlib.crc32, own)), pa.int64()), pa.array(own, pa.binary()),
+                    pa.array([decoded[ends[a]:ends[b]][1:] == t.as_buffer() if a < b else not t.as_py()
+                              for (a, b), t in zip(spans, texts)])],
                     ["doc_id", "n_pieces", "ids_crc32", "ids", "restored"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(

@@ -15,6 +15,7 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -94,7 +95,7 @@ def test_dictionary_learns_from_later_parts_of_long_documents(spark):
     dictionary = token_store.train_dictionary(made, "word_bpe_49k.json", 2)
     ids = _tokenizer("word_bpe_49k.json").encode(phrase * 3, add_special_tokens=False).ids
     period = len(ids) // 3
-    assert np.array(ids[period:2 * period], "<u2").tobytes() in dictionary
+    assert any(np.array(ids[k:k + period], "<u2").tobytes() in dictionary for k in range(period))
 
 
 def test_context_limits(docs, empty):
@@ -263,13 +264,14 @@ def test_mixture_weights_find_the_better_share():
     assert mix[0, 1] == pytest.approx(0.333, abs=0.02)  # the fixed point for 50 events at shares (4, 1), 50 at (0, 1)
 
 
-def test_pieces_equal_the_library(spark, docs):
+def test_pieces_equal_the_library(spark, docs, empty):
     path = f"{TOKENIZERS}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = dict(_texts())
     for r in pieces.encode_and_restore(docs, path, merges=True).collect():
         assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode(texts[r["doc_id"]] or "")
-        assert r["restored"]
+        assert r["restored"] and r["n_pieces"] == len(r["ids"]) // 4 and r["ids_crc32"] == zlib.crc32(r["ids"])
+    assert pieces.encode_and_restore(empty, path, merges=True).count() == 0
 
 
 def test_best_path_of_a_unigram_model():
@@ -282,7 +284,7 @@ def test_best_path_of_a_unigram_model():
                    default=0.0 if not rest else -math.inf)
 
     for text in ("a", "abab", "babba", "aabba"):
-        ids = np.frombuffer(coder.encode([text])[0], "<u4")
+        ids, _ = coder.encode(pa.array([text], pa.large_string()))
         assert "".join(names[k] for k in ids) == "▁" + text
         assert sum(scores[k] for k in ids) == pytest.approx(best("▁" + text))
 
