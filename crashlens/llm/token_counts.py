@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.encoding import encoded_texts, shared_encoder
+from crashlens.llm.storage import stored
 
 SPAN = 1024  # lengths whose running sums are taken together
 
@@ -40,7 +41,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     SPAN lengths and over one row per span, so no task holds the whole histogram.
     """
     tokens = F.col("n_tokens") * F.col("n_docs")
-    rows = histogram.withColumn("span", F.floor(F.col("n_tokens") / SPAN))
+    rows = stored(histogram, "length-histogram").withColumn("span", F.floor(F.col("n_tokens") / SPAN))
     longer = Window.rowsBetween(Window.unboundedPreceding, -1)
     over = longer.orderBy(F.desc("span"))
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
