@@ -1,13 +1,14 @@
 """Token ids of whole texts by a tokenizers file, encoding each distinct word once.
 
 Large corpora repeat most of their words, and a word's ids don't depend on the words around it
-as long as the text is cut in front of a single blank. Each Python worker therefore keeps the ids
+as long as the text is cut in front of a single blank; nor do they depend on a mark at its end. Each Python worker therefore keeps the ids
 of the words it has met and looks them up; only new words go through the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from crashlens.llm.text import text_slices
 # a blank inside or at the end of a longer run of white space: the run's tokens span the cut
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _LONG_RUN = _SPACE + " (?:" + _SPACE + r"|\z)"
+_MARKS = tuple(".,;:!?")
 
 
 class WordEncoder:
@@ -32,32 +34,57 @@ class WordEncoder:
     known words for whoever uses the same memory next.
 
     Gives the ids of ``Tokenizer.encode`` without added special tokens; a special token's string
-    inside a text counts as ordinary text. Null texts have no ids. At most ``capacity`` words are
-    remembered between calls; beyond that they are forgotten.
+    inside a text counts as ordinary text. Null texts have no ids. About ``capacity`` words are
+    remembered between calls; beyond that, those not met lately are forgotten.
     """
 
     def __init__(self, memory: dict, capacity: int = 700_000):
         self.memory, self.capacity = memory, capacity
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        tokenizer = self.memory.get("tokenizer")
-        if tokenizer is None:
+    def _tokenizer(self) -> tuple[Tokenizer, re.Pattern | None, str, int]:
+        """The tokenizer, a pattern of its special tokens, and string and id of the first of them."""
+        if "tokenizer" not in self.memory:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizer = self.memory["tokenizer"] = Tokenizer.from_str(self.memory["spec"])
-            tokenizer.encode_special_tokens = True
+            tokenizer = Tokenizer.from_str(self.memory["spec"])
+            special = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items() if t.special}
+            pattern = re.compile("|".join(map(re.escape, special.values()))) if special else None
+            self.memory["tokenizer"] = tokenizer, pattern, *next(iter(special.items()), (-1, ""))[::-1]
+        return self.memory["tokenizer"]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. A special token parts texts like their own ends do, so that many short
+        ones are encoded as one, which is faster."""
+        tokenizer, special, mark, mark_id = self._tokenizer()
+        alone = [k for k, t in enumerate(texts) if special is None or special.search(t)]
+        tokenizer.encode_special_tokens = True
+        own = dict(zip(alone, (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(
+            [texts[k] for k in alone], add_special_tokens=False))))
+        tokenizer.encode_special_tokens = False
+        rest = [t for k, t in enumerate(texts) if k not in own] if own else texts
         out = []
-        for k in range(0, len(texts), 5000):
-            out += [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(
-                texts[k:k + 5000], add_special_tokens=False)]
-        return out
+        for k in range(0, len(rest), 5000):
+            ids = array("I")
+            for e in tokenizer.encode_batch_fast([mark.join([*rest[j:min(j + 50, k + 5000)], ""])
+                                                  for j in range(k, min(k + 5000, len(rest)), 50)], add_special_tokens=False):
+                ids.extend(e.ids)
+            ends, data = (np.flatnonzero(np.asarray(ids) == mark_id) * 4).tolist(), ids.tobytes()
+            out += [data[lo:hi] for lo, hi in zip([0, *(e + 4 for e in ends)], ends)]
+        found = iter(out)
+        return [own[k] if k in own else next(found) for k in range(len(texts))] if own else out
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        known = self.memory.setdefault("known", {})
-        new = [w for w in words if w not in known]
+        if "marks" not in self.memory:
+            self.memory["marks"] = dict(zip(_MARKS, self._ids(list(_MARKS))))
+        known, aged, marks = self.memory.setdefault("known", {}), self.memory.get("aged", {}), self.memory["marks"]
+        # a mark after a letter is encoded alone, so only the word before it is kept
+        cores = [w[:-1] if w[-1:] in marks and w[-2:-1].isalpha() else w for w in words]
+        missing = dict.fromkeys(w for w in cores if w not in known)
+        known.update((w, aged[w]) for w in missing if w in aged)
+        new = [w for w in missing if w not in known]
         known.update(zip(new, self._ids(new)))
-        found = [known[w] for w in words]
-        if len(known) > self.capacity:
-            known.clear()
+        found = [known[c] if len(c) == len(w) else known[c] + marks[w[-1]] for w, c in zip(words, cores)]
+        if len(known) > self.capacity // 2:
+            self.memory["aged"], self.memory["known"] = known, {}
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

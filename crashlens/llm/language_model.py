@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
 
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 SLICE_KEYS = 2_000_000      # keys that one task sums, about
 DELETED_SHARE = 16          # one training document in so many is held out to learn the weights
 BUCKETS = 64                # of context frequency, by powers of two
@@ -55,6 +55,12 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows one at a time: a block is large, and a batch may hold many."""
+    for k in range(batch.num_rows):
+        yield {name: column[k].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+
+
 def coded_blocks(docs: DataFrame) -> DataFrame:
     """Texts of ``docs`` (doc_id, text, train) as numbers, with the hashes that they stand for."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +124,7 @@ def requests(blocks: DataFrame, bits: int) -> DataFrame:
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 b = Block(row)
                 train = np.repeat(np.array(row["train"], float), row["lengths"])
                 for kind, at in enumerate((b.tokens, b.pair)):
@@ -181,7 +187,7 @@ def held_out_events(deleted: DataFrame, bits: int, kept_tokens: int, distinct: i
     share their pair and their word are without these documents, on a logarithmic scale."""
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 b = Block(row)
                 (words, pairs), (own_words, own_pairs) = (_counts(b, row, f, bits) for f in ("totals", "held"))
                 words, pairs = words - own_words, pairs - own_pairs
@@ -222,7 +228,7 @@ def score_blocks(blocks: DataFrame, bits: int, weights: Weights) -> DataFrame:
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 b = Block(row)
                 words, pairs = _counts(b, row, "totals", bits)
                 context, seen = words[b.before], words[b.tokens]
