@@ -63,77 +63,110 @@ PRESETS: dict[str, dict] = {
 }
 
 
+ROWS_PER_TASK = 50_000   # of encoded training rows; every tree level is a job over them
+_ENDS = (("_low", -1e9), ("_high", 1e9))  # below and above every measured value
+
+
+def _inputs(spec: ModelSpec) -> list[str]:
+    """Columns of ``model_frame`` that hold the features other than categories."""
+    return [f"{c}__x{side}" for c in spec.other for side in
+            ([name for name, _ in _ENDS] if spec.family in BOOSTED and c in presets.NULLABLE_FEATURES else [""])]
+
+
 def model_frame(df: DataFrame, spec: ModelSpec, label: str = presets.LABEL) -> DataFrame:
-    """Typed model input: categoricals as text, other features as doubles, label as double."""
+    """Typed model input: categoricals as text, other features as doubles, label as double.
+
+    Missing values of nullable features: 0 for linear models and forests, see below for boosting.
+    """
     cols = [F.col(c).cast("string").alias(c) for c in spec.categorical]
-    cols += [F.col(c).cast("double").alias(f"{c}__x") for c in spec.other]
+    for c in spec.other:
+        value = F.col(c).cast("double")
+        if spec.family in BOOSTED and c in presets.NULLABLE_FEATURES:
+            # twice, with missing values at either end, so that a split can send them both ways
+            cols += [F.coalesce(value, F.lit(end)).alias(f"{c}__x{side}") for side, end in _ENDS]
+        else:
+            cols.append((F.coalesce(value, F.lit(0.0)) if c in presets.NULLABLE_FEATURES else value).alias(f"{c}__x"))
     extra = [c for c in df.columns if c not in spec.features]
     lab = [F.col(label).cast("double").alias("label")] if label in df.columns else []
     return df.select(*extra, *cols, *lab)
 
 
-def class_weight_column(train: DataFrame, family: str) -> F.Column:
-    """Balanced weights n / (2 n_c), or negatives / positives on positives for boosting."""
-    c = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("pos")).first()
-    n, pos = c["n"], c["pos"]
-    neg = n - pos
-    if family in BOOSTED:
-        return F.when(F.col("label") == 1, F.lit(neg / pos if pos else 1.0)).otherwise(F.lit(1.0))
-    w1 = n / (2 * pos) if pos else 1.0
-    w0 = n / (2 * neg) if neg else 1.0
-    return F.when(F.col("label") == 1, F.lit(w1)).otherwise(F.lit(w0))
+@dataclass(frozen=True)
+class Prepared:
+    """Encoded training rows (features, label, w, held), ready for any number of fits.
 
+    ``held``: one row in ten, on which boosting can watch its error; other fits use all rows.
+    """
 
-def _max_levels(train: DataFrame, cats: Sequence[str]) -> int:
-    if not cats:
-        return 2
-    row = train.agg(*[F.count_distinct(c).alias(c) for c in cats]).first()
-    return max(int(row[c]) for c in cats) + 2
+    encoder: PipelineModel
+    rows: DataFrame
+    count: int
+    levels: int
 
 
-def build_pipeline(spec: ModelSpec, train: DataFrame) -> Pipeline:
-    """Encoding stages and the classifier of a family."""
+def class_weights(rows: int, positives: int, family: str) -> tuple[float, float]:
+    """Weights of the two classes: n / (2 n_c), or 1 and negatives / positives for boosting."""
+    negatives = rows - positives
+    if family in BOOSTED:
+        return 1.0, negatives / positives if positives else 1.0
+    return (rows / (2 * negatives) if negatives else 1.0), (rows / (2 * positives) if positives else 1.0)
+
+
+def prepare(spec: ModelSpec, rows: DataFrame) -> Prepared:
+    """Learn the encoding of a family's features from training rows and store the encoded rows."""
+    train = model_frame(rows, spec)
     cats = list(spec.categorical)
-    idx = [f"{c}__i" for c in cats]
+    idx, hot = [f"{c}__i" for c in cats], [f"{c}__oh" for c in cats]
+    boosted = spec.family in BOOSTED
     stages = []
     if cats:
         stages.append(StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep",
                                     stringOrderType="alphabetAsc"))
-    others = [f"{c}__x" for c in spec.other]
-    if spec.family in BOOSTED:
-        inputs = idx + others
-    else:
-        oh = [f"{c}__oh" for c in cats]
-        if cats:
-            stages.append(OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=True, handleInvalid="keep"))
-        inputs = oh + others
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
-    p = dict(spec.params)
+        if not boosted:
+            stages.append(OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=(idx if boosted else hot) + _inputs(spec),
+                                  outputCol="features", handleInvalid="keep"))
+    encoder = Pipeline(stages=stages).fit(train)
+    size = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives")).first()
+    weights = class_weights(size["n"], size["positives"], spec.family)
+    encoded = encoder.transform(train)
+    held = F.pmod(F.xxhash64(*[c for c in ("accident_id",) if c in train.columns] or ["features"]), F.lit(10)) == 0
+    encoded = encoded.select("features", "label", held.alias("held"), F.when(
+        F.col("label") == 1, F.lit(weights[1])).otherwise(F.lit(weights[0])).alias("w"))
+    levels = max(map(len, encoder.stages[0].labelsArray)) + 1 if cats else 2
+    return Prepared(encoder, encoded.coalesce(size["n"] // ROWS_PER_TASK + 1).cache(), size["n"], levels)
+
+
+def fit_prepared(spec: ModelSpec, data: Prepared) -> PipelineModel:
+    """Fit a family on prepared rows; the result includes the encoding.
+
+    Boosting whose parameters have a ``validationTol`` stops at the first tree that doesn't lessen
+    the error on the held rows by that share; the number of trees is then a ceiling.
+    """
+    params = dict(spec.params)
     common = dict(featuresCol="features", labelCol="label", weightCol="w")
+    bins = max(32, data.levels + 1)
     if spec.family == "logistic":
-        n = train.count()
-        est = LogisticRegression(maxIter=1000, regParam=1.0 / (p.get("C", 1.0) * max(n, 1)),
-                                 elasticNetParam=0.0, standardization=True, **common)
+        estimator = LogisticRegression(maxIter=1000, regParam=1.0 / (params.get("C", 1.0) * max(data.count, 1)),
+                                       elasticNetParam=0.0, standardization=True, **common)
     elif spec.family == "random_forest":
-        est = RandomForestClassifier(seed=spec.seed, maxBins=max(32, _max_levels(train, cats)),
-                                     **{k: v for k, v in p.items()}, **common)
+        estimator = RandomForestClassifier(seed=spec.seed, maxBins=bins, **params, **common)
     elif spec.family in BOOSTED:
-        est = GBTClassifier(seed=spec.seed, maxBins=max(32, _max_levels(train, cats)),
-                            **{k: v for k, v in p.items()}, **common)
+        if "validationTol" in params:
+            common["validationIndicatorCol"] = "held"
+        estimator = GBTClassifier(seed=spec.seed, maxBins=bins, **params, **common)
     else:
         raise ValueError(f"unknown family {spec.family}")
-    stages.append(est)
-    return Pipeline(stages=stages)
+    return PipelineModel(stages=[*data.encoder.stages, estimator.fit(data.rows)])
 
 
 def fit(spec: ModelSpec, rows: DataFrame) -> PipelineModel:
     """Fit a family on the given (training) rows with class weights."""
-    train = model_frame(rows, spec)
-    train = train.withColumn("w", class_weight_column(train, spec.family)).cache()
+    data = prepare(spec, rows)
     try:
-        return build_pipeline(spec, train).fit(train)
+        return fit_prepared(spec, data)
     finally:
-        train.unpersist()
+        data.rows.unpersist()
 
 
 def predict(model: PipelineModel, spec: ModelSpec, rows: DataFrame) -> DataFrame:

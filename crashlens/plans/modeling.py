@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,11 +121,12 @@ _RUNS: dict[tuple, str] = {}
 
 
 def benchmark_runs(spark: SparkSession, data_dir: str, feature_set: str = "enriched",
-                   families: Sequence[str] = presets.FAMILIES, draws: int = presets.SEARCH_DRAWS,
-                   folds: int = presets.SEARCH_FOLDS) -> DataFrame:
+                   families: Sequence[str] = presets.FAMILIES, draws: int = presets.TUNING_DRAWS,
+                   folds: int = presets.TUNING_FOLDS) -> DataFrame:
     """The runs table (written once per application and input) with bundle paths.
 
-    Each family is fitted with the best draw of its search over the training years.
+    Each family is fitted with the best of a few draws, scored on the latest training rows. The
+    wider search is ``random_search``; this one is kept short, as scoring jobs wait for it.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), feature_set, tuple(families),
            draws, folds)
@@ -133,9 +135,13 @@ def benchmark_runs(spark: SparkSession, data_dir: str, feature_set: str = "enric
         # the star schema is built once, then the families fit as concurrent Spark jobs
         medallion.gold_lake(spark, data_dir)
         rows = features(spark, data_dir)
-        specs = [tuned_spec(spark, rows, fam, feats, draws, folds) for fam in families]
+        parts = Folds(rows, feats, folds)
+        for family in families:  # encode the folds first: the searches below share them
+            parts.prepared(folds - 1, family)
         with ThreadPoolExecutor(max_workers=len(families)) as pool:
-            results = list(pool.map(lambda spec: evaluate_spec(spark, data_dir, spec), specs))
+            results = list(pool.map(lambda family: evaluate_spec(
+                spark, data_dir, tuned_spec(parts, family, draws)), families))
+        parts.release()
         runs = []
         for r in results:
             runs.append((r["family"], feature_set, r["val_threshold"], r["val_recall"], r["test_recall"],
@@ -194,44 +200,74 @@ def draw_params(family: str, rng: random.Random) -> dict:
     if family == "boosted_leafwise":
         leaves = rng.randrange(15, 127)
         depth = rng.randrange(3, 15)
-        return {"maxIter": rng.randrange(100, 500), "stepSize": rate,
+        return {"maxIter": rng.randrange(100, 500), "stepSize": rate, "validationTol": presets.EARLY_STOP,
                 "maxDepth": min(depth, (leaves - 1).bit_length()), "minInstancesPerNode": rng.randrange(5, 100)}
     return {"maxIter": rng.randrange(100, 500), "stepSize": rate, "maxDepth": rng.randrange(3, 12),
+            "validationTol": presets.EARLY_STOP,
             "minWeightFractionPerNode": rng.randrange(1, 10) / 1000.0,
             "subsamplingRate": rng.uniform(0.6, 1.0)}
 
 
-def search(spark: SparkSession, rows: DataFrame, family: str, feature_list: Sequence[str],
-           draws: int = presets.SEARCH_DRAWS, folds: int = presets.SEARCH_FOLDS,
-           seed: int = presets.SEED, parallelism: int = 4) -> list[dict]:
-    """Seeded random search scored by mean average precision over expanding time folds."""
-    train = split(rows, "train").cache()
-    fold_rows = evplans.expanding_folds(
-        train, [F.asc("annee"), F.asc_nulls_first("mois"), F.asc("accident_id")], folds)
-    fold_rows = fold_rows.cache()
+class Folds:
+    """Expanding time folds of the training rows, encoded once for all fits that can share them."""
+
+    def __init__(self, rows: DataFrame, feature_list: Sequence[str], folds: int):
+        self.features, self.count = tuple(feature_list), folds
+        self.rows = split(rows, "train").cache()
+        self.roles = evplans.expanding_folds(
+            self.rows, [F.asc("annee"), F.asc_nulls_first("mois"), F.asc("accident_id")], folds).cache()
+        self.encoded: dict[tuple, tuple[tr.Prepared, DataFrame]] = {}
+
+    def prepared(self, fold: int, family: str) -> tuple[tr.Prepared, DataFrame]:
+        """The fold's encoded training rows and its validation rows, ready to be scored."""
+        key = (fold, family in tr.BOOSTED)
+        if key not in self.encoded:
+            spec = tr.ModelSpec(family, self.features)
+            part = {role: self.rows.join(self.roles.where((F.col("fold") == fold) & (F.col("role") == role)),
+                                         "accident_id", "left_semi") for role in ("train", "valid")}
+            data = tr.prepare(spec, part["train"])
+            valid = data.encoder.transform(tr.model_frame(part["valid"], spec)).select("features", "label")
+            self.encoded[key] = data, valid.coalesce(data.rows.rdd.getNumPartitions()).cache()
+        return self.encoded[key]
+
+    def release(self) -> None:
+        for data, valid in self.encoded.values():
+            data.rows.unpersist()
+            valid.unpersist()
+        self.roles.unpersist()
+        self.rows.unpersist()
+
+
+def search(folds: Folds, family: str, draws: int = presets.SEARCH_DRAWS, trees: int | None = None,
+           seed: int = presets.SEED, parallelism: int = 8) -> list[dict]:
+    """Seeded random search scored by mean average precision over expanding time folds.
+
+    Boosting stops by its error on held rows, or, with ``trees``, after that number of trees.
+    """
     rng = random.Random(seed)
     params = [draw_params(family, rng) for _ in range(draws)]
+    if trees and family in tr.BOOSTED:
+        params = [{k: min(v, trees) if k == "maxIter" else v for k, v in p.items() if k != "validationTol"}
+                  for p in params]
+    data = [folds.prepared(f, family) for f in range(folds.count)]
+
+    def scores(job: tuple[int, int]) -> DataFrame:
+        draw, fold = job
+        train, valid = data[fold]
+        model = tr.fit_prepared(tr.ModelSpec(family, folds.features, params[draw], seed), train).stages[-1]
+        return model.transform(valid).select(
+            F.lit(draw).alias("draw"), F.lit(fold).alias("fold"), F.col("label").alias("y"),
+            vector_to_array("probability")[1].alias("p"))
 
-    def score(i: int, f: int) -> float | None:
-        spec = tr.ModelSpec(family, tuple(feature_list), params[i], seed)
-        roles = fold_rows.where(F.col("fold") == f)
-        fit_rows = train.join(roles.where(F.col("role") == "train"), "accident_id", "left_semi")
-        val_rows = train.join(roles.where(F.col("role") == "valid"), "accident_id", "left_semi")
-        model = tr.fit(spec, fit_rows)
-        ap = ev.average_precision(scored(model, spec, val_rows)).first()["average_precision"]
-        return ap
-
-    jobs = [(i, f) for i in range(draws) for f in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        aps = list(pool.map(lambda j: score(*j), jobs))
-    out = []
-    for i in range(draws):
-        vals = [a for (d, _), a in zip(jobs, aps) if d == i and a is not None]
-        out.append({"family": family, "draw": i, "params": json.dumps(params[i], sort_keys=True),
-                    "mean_ap": sum(vals) / len(vals) if vals else None, "folds": len(vals)})
-    fold_rows.unpersist()
-    train.unpersist()
-    return out
+        parts = list(pool.map(scores, [(i, f) for i in range(draws) for f in range(folds.count)]))
+    found: dict[int, list[float]] = {}
+    for r in ev.average_precision(medallion.union_all(parts), ["draw", "fold"]).collect():
+        if r["average_precision"] is not None:
+            found.setdefault(r["draw"], []).append(r["average_precision"])
+    return [{"family": family, "draw": i, "params": json.dumps(params[i], sort_keys=True),
+             "mean_ap": sum(found[i]) / len(found[i]) if i in found else None, "folds": len(found.get(i, []))}
+            for i in range(draws)]
 
 
 def best_draw(results: Sequence[dict]) -> dict | None:
@@ -239,13 +275,12 @@ def best_draw(results: Sequence[dict]) -> dict | None:
     return max((r for r in results if r["mean_ap"] is not None), key=lambda r: r["mean_ap"], default=None)
 
 
-def tuned_spec(spark: SparkSession, rows: DataFrame, family: str, feature_list: Sequence[str],
-               draws: int = presets.SEARCH_DRAWS, folds: int = presets.SEARCH_FOLDS) -> tr.ModelSpec:
+def tuned_spec(folds: Folds, family: str, draws: int = presets.TUNING_DRAWS) -> tr.ModelSpec:
     """The family with the best draw of its search, which reads training rows only."""
-    best = best_draw(search(spark, rows, family, feature_list, draws, folds))
+    best = best_draw(search(folds, family, draws, presets.TUNING_TREES))
     if best is None:
         raise ValueError(f"no fold of the training years has severe accidents to score {family} on")
-    return tr.ModelSpec(family, tuple(feature_list), json.loads(best["params"]))
+    return tr.ModelSpec(family, folds.features, json.loads(best["params"]))
 
 
 def random_search(spark: SparkSession, data_dir: str, families: Sequence[str] = presets.FAMILIES,
@@ -253,9 +288,10 @@ def random_search(spark: SparkSession, data_dir: str, families: Sequence[str] =
     """Per family, 15 seeded draws scored by mean AP over 3 forward folds, best draw refit on
     all training years; returns every draw with its score and the refit's test AP."""
     rows = features(spark, data_dir)
+    parts = Folds(rows, ENRICHED, folds)
     results = []
     for fam in families:
-        res = search(spark, rows, fam, ENRICHED, draws, folds)
+        res = search(parts, fam, draws)
         best = best_draw(res)
         refit_ap = None
         if best is not None:
@@ -266,6 +302,7 @@ def random_search(spark: SparkSession, data_dir: str, families: Sequence[str] =
             results.append((fam, r["draw"], r["params"], r["mean_ap"], r["folds"],
                             best is not None and r["draw"] == best["draw"],
                             refit_ap if best is not None and r["draw"] == best["draw"] else None))
+    parts.release()
     return spark.createDataFrame(results, "family string, draw int, params string, mean_ap double, "
                                           "folds int, best boolean, refit_test_ap double")
 
@@ -316,8 +353,7 @@ def traffic_gain_study(spark: SparkSession, data_dir: str) -> DataFrame:
     sec = section_traffic_enrichment(spark, data_dir).select("accident_id", "matched", "tmja", "ratio_pl")
     rows = feats.join(sec, "accident_id", "left").select(
         *feats.columns, F.coalesce("matched", F.lit(False)).alias("matched"),
-        F.coalesce(F.col("tmja").cast("double"), F.lit(0.0)).alias("tmja"),
-        F.coalesce("ratio_pl", F.lit(0.0)).alias("ratio_pl"),
+        F.col("tmja").cast("double").alias("tmja"), "ratio_pl",
         F.col("tmja").isNotNull().cast("double").alias("has_traffic"))
     def study(name: str, flist: Sequence[str]) -> list[tuple]:
         spec = _fixed_boosted(flist)

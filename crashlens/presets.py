@@ -85,6 +85,8 @@ FLAG_FEATURES: tuple[str, ...] = (
     "flag_velo_edp",
     "flag_pieton",
 )
+NULLABLE_FEATURES: tuple[str, ...] = ("tmja", "ratio_pl")
+
 FEATURE_SETS: dict[str, tuple[str, ...]] = {
     "baseline": CATEGORICAL_FEATURES + NUMERIC_FEATURES + BOOLEAN_FEATURES,
     "enriched": CATEGORICAL_FEATURES + NUMERIC_FEATURES + BOOLEAN_FEATURES + FLAG_FEATURES,
@@ -99,6 +101,10 @@ MACRO_F1_GATE = 0.70
 PSI_ALERT = 0.2
 SEARCH_DRAWS = 15
 SEARCH_FOLDS = 3
+TUNING_DRAWS = 3   # per family in the benchmark, which every job with a promoted model waits for
+TUNING_FOLDS = 1
+TUNING_TREES = 40  # of boosted models there: each level of each tree is a Spark job
+EARLY_STOP = 1e-4  # boosting ends when a tree lessens the error on held rows by a smaller share
 SEED = 42
 DEFAULT_THRESHOLD = 0.47
 

@@ -152,5 +152,16 @@ def test_benchmark_fits_the_best_draw_of_a_search_on_training_rows(spark, monkey
         spark, "planted", families=families, draws=3, folds=1).collect()}
     train = rows.where(F.col("annee") <= presets.TRAIN_LAST_VINTAGE)
     for family in families:
-        draws = modeling.search(spark, train, family, presets.FEATURE_SETS["enriched"], 3, 1)
+        draws = modeling.search(modeling.Folds(train, presets.FEATURE_SETS["enriched"], 1), family, 3, presets.TUNING_TREES)
         assert runs[family] == max(draws, key=lambda r: r["mean_ap"])["params"]
+
+
+def test_boosting_learns_where_missing_values_go(spark):
+    """Made-up rows: accidents without a traffic count are severe, all measured ones are not."""
+    rows = _planted(spark, 300).withColumn("tmja", F.when(F.col("nb_vehicules") == 1, F.col("vitesse_max") * 100))
+    rows = rows.withColumn("is_grave", F.col("tmja").isNull())
+    spec = tr.ModelSpec("boosted_leafwise", ("tmja", "heure"), {"maxIter": 3, "maxDepth": 1, "validationTol": 1e-4})
+    scored = tr.predict(tr.fit(spec, rows), spec, rows)
+    low, high = (scored.where(F.col("is_grave") == grave).agg(F.min("probability"), F.max("probability")).first()
+                 for grave in (False, True))
+    assert low[1] < 0.5 < high[0]
