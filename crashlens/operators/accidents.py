@@ -31,16 +31,16 @@ def header_accidents(carac: DataFrame) -> DataFrame:
             .groupBy("accident_id").agg(F.min("vintage").alias("vintage")))
 
 
-def first_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def first_rows(df: DataFrame, key: str, order: list[str], within: tuple[str, ...] = ()) -> DataFrame:
     """Keep the first row per key in the given order (the order columns must break ties).
 
-    Implemented as a min over a struct so that it runs as a hash aggregate with a partial
-    (map-side) step: a hot key never gathers all its rows in one task.
+    With ``within``, the first per key and value of these columns. Implemented as a min over a
+    struct, which has a partial (map-side) step: a hot key never gathers all its rows in one task.
     """
-    others = [c for c in df.columns if c != key]
+    others = [c for c in df.columns if c != key and c not in within]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__v_{c}") for c in others])
-    best = df.groupBy(key).agg(F.min(packed).alias("__first"))
-    return best.select(key, *[F.col(f"__first.__v_{c}").alias(c) for c in others])
+    best = df.groupBy(key, *within).agg(F.min(packed).alias("__first"))
+    return best.select(key, *within, *[F.col(f"__first.__v_{c}").alias(c) for c in others])
 
 
 def text_labels(usagers: DataFrame) -> DataFrame:

@@ -75,5 +75,5 @@ def to_silver(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
     df = bronze.where(silver_key().isNotNull()).select(
         *[typed[c].alias(c) for c in keep], *[c for c in PROVENANCE if c in bronze.columns])
     if spec.first_row_per_key:
-        df = first_rows(df, "Num_Acc", ["_millesime", "_line_no", "_source_file"])
+        df = first_rows(df, "Num_Acc", ["_line_no", "_source_file"], within=("_millesime",))
     return df

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crashlens import presets
 from crashlens.operators import clean, quality, star
+from crashlens.operators.accidents import first_rows
 from crashlens.sources import lake as lk
 from crashlens.sources.tables import read_table, run_dir
 from crashlens.specs import QUALITY_SUITES, SILVER_SPECS
@@ -76,6 +77,13 @@ def bronze_ingest(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(reports, "table_name string, vintage int, source_file string, rows bigint")
 
 
+def complete_vintages(spark: SparkSession, data_dir: str, vintages: Sequence[int]) -> list[int]:
+    """Those of the vintages that have rows in all four accident tables."""
+    held = union_all([read_table(spark, data_dir, t, ["vintage"]).distinct() for t in presets.ACCIDENT_TABLES])
+    counts = held.groupBy("vintage").count().where(F.col("count") == len(presets.ACCIDENT_TABLES)).collect()
+    return [v for v in vintages if v in {r["vintage"] for r in counts}]
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -152,6 +160,8 @@ def passing_vintages(report: DataFrame) -> list[int]:
 def conformed_facts(spark: SparkSession, lake: Lake, vintages: Sequence[int]) -> DataFrame:
     """Assembled, labelled and dated facts of the vintages with natural dimension values."""
     s = {t: lk.read_layer(spark, lake.silver(t), vintages) for t in presets.ACCIDENT_TABLES}
+    # Silver keeps one site row per accident and vintage; an accident has one
+    s["lieux"] = first_rows(s["lieux"], "Num_Acc", ["_millesime", "_line_no", "_source_file"])
     return star.assemble(s["caracteristiques"], s["lieux"], s["vehicules"], s["usagers"])
 
 
@@ -186,11 +196,13 @@ def load_gold(spark: SparkSession, lake: Lake, vintages: Sequence[int], drop_mis
             dim = spark.read.parquet(lake.gold(d.name))
             keyed = keyed.join(dim, list(d.natural), "left")
         keyed = keyed.select(*star.FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        dangling = keyed.where(F.col("date_key").isNull() | F.col("lieu_key").isNull()
-                               | F.col("conditions_key").isNull() | F.col("collision_key").isNull())
-        if dangling.limit(1).count():
-            raise RuntimeError("dangling dimension keys in assembled facts")
-        lk.write_vintages(keyed, lake.gold("gold_fact_accident"))
+        dangling = [r[0] for r in keyed.where(
+            F.col("date_key").isNull() | F.col("lieu_key").isNull() | F.col("conditions_key").isNull()
+            | F.col("collision_key").isNull()).select("_millesime").distinct().collect()]
+        status = status.withColumn("loadable", F.col("loadable") & ~F.col("vintage").isin(dangling))
+        lk.write_vintages(keyed.where(~F.col("_millesime").isin(dangling)), lake.gold("gold_fact_accident"))
+        for r in status.where("loadable AND facts = 0").collect():  # its earlier facts are gone too
+            lk.replace_vintage(spark, keyed.limit(0), lake.gold("gold_fact_accident"), r["vintage"])
         keyed.unpersist()
     wide.unpersist()
     return status
@@ -199,7 +211,10 @@ def load_gold(spark: SparkSession, lake: Lake, vintages: Sequence[int], drop_mis
 def _gold(spark: SparkSession, data_dir: str, vintages: Sequence[int], lake_dir: str | None,
           drop_missing_labels: bool) -> tuple[Lake, DataFrame, DataFrame]:
     lake = _lake(spark, lake_dir, "lake")
-    report = silver_quality_gate(spark, data_dir, vintages, lake.root)
+    complete = complete_vintages(spark, data_dir, vintages)
+    if not complete:
+        raise VintageMissing(f"none of {list(vintages)} has rows in all accident tables")
+    report = silver_quality_gate(spark, data_dir, complete, lake.root)
     passing = passing_vintages(report)
     status = load_gold(spark, lake, passing, drop_missing_labels) if passing else None
     return lake, report, status
@@ -210,8 +225,8 @@ _BUILT: dict[tuple, str] = {}
 
 def gold_lake(spark: SparkSession, data_dir: str, vintages: Sequence[int] = presets.VINTAGES,
               drop_missing_labels: bool = True) -> Lake:
-    """The star schema of ``data_dir`` in drop mode, built once per application and input."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(vintages),
+    """The star schema of ``data_dir`` in drop mode, built once per application and state of the input."""
+    key = (spark.sparkContext.applicationId, data_dir, lk.input_version(spark, data_dir), tuple(vintages),
            drop_missing_labels)
     if key not in _BUILT or not lk.path_exists(spark, _BUILT[key]):
         lake, _, _ = _gold(spark, data_dir, vintages, None, drop_missing_labels)
@@ -244,7 +259,8 @@ def medallion_run(spark: SparkSession, data_dir: str,
                   vintages: Sequence[int] = presets.VINTAGES, lake_dir: str | None = None) -> DataFrame:
     """Ingest, clean, validate and load each vintage; report each vintage's outcome.
 
-    Missing labels fail their vintage here (no drop mode).
+    Missing labels fail their vintage here (no drop mode). A vintage without rows in one of the
+    tables fails as "failed_quality" and isn't read; the others load.
     """
     lake, report, status = _gold(spark, data_dir, vintages, lake_dir, False)
     layers = spark.read.parquet(lake.report("silver_clean")).groupBy("vintage").agg(

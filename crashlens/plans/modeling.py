@@ -27,6 +27,7 @@ from crashlens.operators.reshape import attach
 from crashlens.plans import evaluation as evplans
 from crashlens.plans import medallion
 from crashlens.plans.enrichment import section_traffic_enrichment
+from crashlens.sources.lake import input_version
 from crashlens.sources.tables import run_dir
 
 ENRICHED = presets.FEATURE_SETS["enriched"]
@@ -56,7 +57,7 @@ _BUNDLES: dict[tuple, str] = {}
 def fitted_bundle(spark: SparkSession, data_dir: str, spec: tr.ModelSpec,
                   rows: DataFrame | None = None, tag: str = "gold"):
     """Fit (once per application) on train, calibrate on validation, save; returns bundle, model."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), spec.key(), tag)
+    key = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir), spec.key(), tag)
     if key in _BUNDLES:
         return tr.load_bundle(spark, _BUNDLES[key])
     data = rows if rows is not None else features(spark, data_dir)
@@ -128,8 +129,8 @@ def benchmark_runs(spark: SparkSession, data_dir: str, feature_set: str = "enric
     Each family is fitted with the best of a few draws, scored on the latest training rows. The
     wider search is ``random_search``; this one is kept short, as scoring jobs wait for it.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), feature_set, tuple(families),
-           draws, folds)
+    key = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir), feature_set,
+           tuple(families), draws, folds)
     if key not in _RUNS:
         feats = presets.FEATURE_SETS[feature_set]
         # the star schema is built once, then the families fit as concurrent Spark jobs

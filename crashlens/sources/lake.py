@@ -3,6 +3,7 @@ with stable surrogate keys, and per-vintage fact replacement."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable, Sequence
 
@@ -24,6 +25,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of a folder's files, one level of subfolders included.
+
+    Results that are kept for a folder are kept under it, so that new input is seen.
+    """
+    if not path_exists(spark, folder):
+        return "absent"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for entry in files.listStatus(path):
+        found += files.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
+    return hashlib.sha1(repr(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime())
+                                    for f in found)).encode()).hexdigest()
+
+
 def read_layer(spark: SparkSession, path: str, vintages: Iterable[int] | None = None,
                partition: str = "_millesime") -> DataFrame:
     """Read a layer table, pruned to the given vintages; a missing layer is an error."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -30,6 +31,8 @@ def _norm(v, digits: int):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
+    if type(v) is date:
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     try:

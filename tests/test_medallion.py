@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens import presets
 from crashlens.operators import clean, quality, star
 from crashlens.plans import medallion
 from crashlens.sources import lake as lk
@@ -160,3 +161,28 @@ def test_feature_table_has_one_row_per_fact_at_the_larger_scale(spark, data_root
     for dim in star.DIMENSIONS:
         table = spark.read.parquet(lake.gold(dim.name))
         assert table.select(dim.key).distinct().count() == table.count()
+
+
+def test_a_vintage_absent_from_one_table_fails_alone(spark, sf001, tmp_path):
+    whole, partial = str(tmp_path / "whole"), str(tmp_path / "partial")
+    for t in presets.ACCIDENT_TABLES:
+        rows = spark.read.parquet(f"{sf001}/{t}.parquet").where("vintage IN (2022, 2023)")
+        rows.write.parquet(f"{partial}/{t}.parquet")
+        if t == "vehicules":
+            rows.where("vintage = 2022").write.mode("overwrite").parquet(f"{whole}/{t}.parquet")
+        else:
+            rows.write.parquet(f"{whole}/{t}.parquet")
+    both, one = ({r["vintage"]: r for r in medallion.medallion_run(spark, d, (2022, 2023)).collect()} for d in (partial, whole))
+    assert one[2022] == both[2022] and one[2022]["status"] == "loaded"
+    assert (one[2023]["status"], one[2023]["fact_rows"]) == ("failed_quality", 0)
+
+
+def test_new_input_under_the_same_path_is_seen(spark, sf001, tmp_path):
+    for t in presets.ACCIDENT_TABLES:
+        spark.read.parquet(f"{sf001}/{t}.parquet").where("vintage = 2022").write.parquet(f"{tmp_path}/{t}.parquet")
+    before = medallion.gold_lake(spark, str(tmp_path), (2022,))
+    assert medallion.gold_lake(spark, str(tmp_path), (2022,)) == before
+    spark.read.parquet(f"{sf001}/usagers.parquet").where("vintage = 2022").limit(50).write.mode("overwrite").parquet(
+        f"{tmp_path}/usagers.parquet")
+    after = medallion.gold_lake(spark, str(tmp_path), (2022,))
+    assert medallion.read_facts(spark, after).count() < medallion.read_facts(spark, before).count()
