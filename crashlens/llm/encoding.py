@@ -24,7 +24,8 @@ from crashlens.llm.text import text_slices
 # a blank inside or at the end of a longer run of white space: the run's tokens span the cut
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _LONG_RUN = _SPACE + " (?:" + _SPACE + r"|\z)"
-_MARKS = tuple(".,;:!?")
+_MARKS = list(".,;:!?")
+_MARKED = r"\p{L}[.,;:!?]\z"
 
 
 class WordEncoder:
@@ -38,7 +39,7 @@ class WordEncoder:
     remembered between calls; beyond that, those not met lately are forgotten.
     """
 
-    def __init__(self, memory: dict, capacity: int = 700_000):
+    def __init__(self, memory: dict, capacity: int = 1_000_000):
         self.memory, self.capacity = memory, capacity
 
     def _tokenizer(self) -> tuple[Tokenizer, re.Pattern | None, str, int]:
@@ -73,20 +74,32 @@ class WordEncoder:
         return [own[k] if k in own else next(found) for k in range(len(texts))] if own else out
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        if "marks" not in self.memory:
-            self.memory["marks"] = dict(zip(_MARKS, self._ids(list(_MARKS))))
-        known, aged, marks = self.memory.setdefault("known", {}), self.memory.get("aged", {}), self.memory["marks"]
-        # a mark after a letter is encoded alone, so only the word before it is kept
-        cores = [w[:-1] if w[-1:] in marks and w[-2:-1].isalpha() else w for w in words]
-        missing = dict.fromkeys(w for w in cores if w not in known)
-        known.update((w, aged[w]) for w in missing if w in aged)
-        new = [w for w in missing if w not in known]
-        known.update(zip(new, self._ids(new)))
-        found = [known[c] if len(c) == len(w) else known[c] + marks[w[-1]] for w, c in zip(words, cores)]
+        """Ids of distinct words, from memory or from the tokenizer."""
+        known, aged = self.memory.setdefault("known", {}), self.memory.get("aged", {})
+        found = [known.get(w) for w in words]
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        for k in missing:
+            found[k] = aged.get(words[k])
+        new = [k for k in missing if found[k] is None]
+        for k, ids in zip(new, self._ids([words[k] for k in new])):
+            found[k] = ids
+        known.update((words[k], found[k]) for k in missing)
         if len(known) > self.capacity // 2:
             self.memory["aged"], self.memory["known"] = known, {}
         return found
 
+    def _values(self, words: pa.Array) -> pa.Array:
+        """Ids of each distinct word, as bytes. A mark after a letter is encoded alone, so the word
+        before it is looked up without it."""
+        if "marks" not in self.memory:
+            self.memory["marks"] = pa.array([*self._ids(list(_MARKS)), b""], pa.large_binary())
+        marked = pc.match_substring_regex(words, _MARKED)
+        ends = pc.if_else(marked, pc.utf8_slice_codeunits(words, -1), "")
+        cores = pc.if_else(marked, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
+        values = pa.array(self._look_up(cores.dictionary.to_pylist()), pa.large_binary()).take(cores.indices)
+        place = pc.fill_null(pc.index_in(ends, pa.array(_MARKS, ends.type)), len(_MARKS))
+        return pc.binary_join_element_wise(values, self.memory["marks"].take(place), pa.scalar(b"", pa.large_binary()))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = np.flatnonzero(np.asarray(pc.match_substring_regex(texts, _LONG_RUN)))
@@ -100,21 +113,17 @@ class WordEncoder:
         bounds = bounds - bounds[0]
         flat = parts.flatten()
         first = bounds[:-1]
+        # the first word of a text has no blank before it
         coded = flat.dictionary_encode()
-        lead = flat.take(pa.array(first)).to_numpy(zero_copy_only=False).tolist()
-        for k in whole:
-            lead[k] = ""
-        inner = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        starts = sorted(set(lead))
-        values = self._look_up([" " + w for w in inner]) + self._look_up(starts)
-        place = {w: len(inner) + k for k, w in enumerate(starts)}
+        lead = flat.take(pa.array(first)).dictionary_encode()
+        inner = pc.binary_join_element_wise(pa.scalar(" ", flat.type), coded.dictionary, pa.scalar("", flat.type))
+        values = self._values(pa.concat_arrays([inner, lead.dictionary]))
         index = np.array(coded.indices, dtype=np.int64)
-        index[first] = [place[w] for w in lead]
+        index[first] = len(inner) + np.asarray(lead.indices)
         if len(whole):
-            entire = self._ids([texts[int(k)].as_py() for k in whole])
             index[first[whole]] = len(values) + np.arange(len(whole))
-            values += entire
-        joined = pa.array(values, pa.large_binary()).take(pa.array(index))
+            values = pa.concat_arrays([values, pa.array(self._ids([texts[int(k)].as_py() for k in whole]), values.type)])
+        joined = values.take(pa.array(index))
         ends = np.frombuffer(joined.buffers()[1], dtype=np.int64, count=len(joined) + 1)
         data = joined.buffers()[2]
         ids = np.frombuffer(data, dtype="<u4", count=int(ends[-1]) // 4) if data else np.empty(0, "<u4")

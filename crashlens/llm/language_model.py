@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 700_000
 SLICE_KEYS = 2_000_000      # keys that one task sums, about
 DELETED_SHARE = 16          # one training document in so many is held out to learn the weights
 BUCKETS = 64                # of context frequency, by powers of two

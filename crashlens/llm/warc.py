@@ -6,6 +6,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -102,50 +103,65 @@ def fields(head: bytes) -> dict[str, str]:
 
 
 def read_record(member: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """WARC fields, HTTP fields and payload of one record; raises ValueError if it is damaged."""
+    """WARC fields, HTTP fields and payload of one record; raises ValueError if it is damaged.
+
+    A record that holds no HTTP message has no HTTP fields, and its whole block is the payload. The
+    digest is compared where there is a SHA-1 of a payload that was stored as it was sent.
+    """
     head, _, rest = member.partition(_END)
     if not head.startswith(b"WARC/"):
         raise ValueError("no WARC record at the start of a gzip member")
     warc = fields(head)
-    length = int(warc["content-length"])
+    name, length = warc.get("warc-record-id"), int(warc.get("content-length", -1))
     if len(rest) != length + len(_END) or not rest.endswith(_END):
-        raise ValueError(f"{warc['warc-record-id']}: its block isn't {length} bytes long")
-    http_head, _, payload = rest[:length].partition(_END)
-    if warc["warc-type"] == "response" and warc["warc-payload-digest"] != f"sha1:{payload_digest(payload)}":
-        raise ValueError(f"{warc['warc-record-id']}: the payload doesn't match its digest")
-    return warc, fields(http_head), payload
+        raise ValueError(f"{name}: its block isn't {length} bytes long")
+    http, payload = {}, rest[:length]
+    if warc.get("content-type", "").startswith("application/http"):
+        http_head, _, payload = payload.partition(_END)
+        http = fields(http_head)
+    digest = warc.get("warc-payload-digest", "")
+    if (digest.startswith("sha1:") and warc.get("warc-type") != "revisit" and "transfer-encoding" not in http
+            and digest != f"sha1:{payload_digest(payload)}"):
+        raise ValueError(f"{name}: the payload doesn't match its digest")
+    return warc, http, payload
+
+
+_RECORDS = ("page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, "
+            "refers_to bigint, payload binary, record_id string, refers_to_id string")
+
+
+def _page(uri: str | None) -> int | None:
+    """The page_id in a record id that ``record`` wrote."""
+    number = (uri or "").strip("<>").removeprefix("urn:page:")
+    return int(number) if number.lstrip("-").isdigit() else None
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records of archives (``content``, as from ``write_archives`` or Spark's binaryFile
-    reader): page_id, url, record_type, payload_bytes and payload_digest (of the full payload),
-    refers_to (page_id of a revisit's response) and payload (null for revisits).
+    reader), of any type: page_id, url, record_type, payload_bytes and payload_digest (of the full
+    payload), refers_to (page_id of a revisit's response), payload (null for revisits), record_id
+    and refers_to_id.
 
-    Each record's length and digest are verified; a damaged archive fails the job.
+    page_id and refers_to are null for archives written elsewhere, as is whatever a record doesn't
+    state. Each record's length and digest are verified; a damaged archive fails the job.
     """
-    names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
-
-    def number(uri: str | None) -> int | None:
-        digits = (uri or "").strip("<>").rpartition(":")[2]
-        return int(digits) if digits else None
+    kinds = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in _RECORDS.split(", "))])
+
+    def row(member: bytes) -> tuple:
+        warc, http, payload = read_record(member)
+        revisit = warc.get("warc-type") == "revisit"
+        size = http.get("content-length") if revisit else len(payload)
+        own, other = warc.get("warc-record-id"), warc.get("warc-refers-to")
+        return (_page(own), warc.get("warc-target-uri"), warc.get("warc-type"), None if size is None else int(size),
+                warc["warc-payload-digest"].removeprefix("sha1:") if "warc-payload-digest" in warc else None,
+                _page(other), payload if with_payload and not revisit else None, own, other)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for member in members(content.as_py()):
-                    warc, http, payload = read_record(member)
-                    rows.append((number(warc["warc-record-id"]), warc["warc-target-uri"], warc["warc-type"],
-                                 int(http["content-length"]), warc["warc-payload-digest"].removeprefix("sha1:"),
-                                 number(warc.get("warc-refers-to")),
-                                 payload if with_payload and warc["warc-type"] == "response" else None))
-                    if len(rows) == 1000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                        rows = []
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    return archives.select("content").mapInArrow(
-        records, "page_id bigint, url string, record_type string, payload_bytes bigint, "
-                 "payload_digest string, refers_to bigint, payload binary")
+                found = map(row, members(content.as_py()))
+                while rows := list(islice(found, 1000)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), schema.types)], schema=schema)
+
+    return archives.select("content").mapInArrow(records, _RECORDS)
