@@ -26,10 +26,10 @@ def test_threshold_keeps_target_recall(spark):
 
 
 def test_threshold_falls_back_to_first_grid_point(spark):
-    s = _scored(spark, [1, 1, 0, 0], [.9, .001, .05, .02])
-    r = ev.calibrate_threshold(s, [], 1.0).first()
+    s = _scored(spark, [0, 1, 1, 1, 0], [.41, .62, .004, .0, .13])
+    r = ev.calibrate_threshold(s, [], 0.95).first()
     assert r["threshold"] == pytest.approx(0.01)
-    assert r["recall"] == pytest.approx(0.5)
+    assert r["recall"] == pytest.approx(1 / 3)
 
 
 def test_threshold_without_positives(spark):
@@ -102,19 +102,20 @@ def _runs(spark, rows):
 
 
 def test_promotion_prefers_f1_among_recall_passers(spark):
-    r = choose(_runs(spark, [("a", .85, .60), ("b", .82, .75), ("c", .70, .90)]), allowed=("a", "b", "c")).first()
-    assert r["family"] == "b" and r["promotable"] and r["reason"] == "promotable"
+    runs = _runs(spark, [("trees", .93, .71), ("bagged", .79, .88), ("linear", .81, .72)])
+    r = choose(runs, allowed=("linear", "trees")).first()
+    assert (r["family"], r["promotable"], r["reason"]) == ("linear", True, "promotable")
 
 
 def test_promotion_falls_back_to_recall(spark):
-    r = choose(_runs(spark, [("a", .60, .50), ("b", .75, .40)])).first()
-    assert r["family"] == "b" and not r["promotable"] and r["reason"] == "recall_gate"
+    r = choose(_runs(spark, [("linear", .31, .66), ("trees", .78, .12), ("bagged", .5, .9)])).first()
+    assert (r["family"], r["promotable"], r["reason"]) == ("trees", False, "recall_gate")
 
 
 def test_promotion_blocked_by_family_or_f1(spark):
-    r = choose(_runs(spark, [("a", .85, .60)])).first()
+    r = choose(_runs(spark, [("linear", .97, .64)]), allowed=("trees",)).first()
     assert r["reason"] == "f1_gate"
-    r = choose(_runs(spark, [("a", .85, .80)]), allowed=("b",)).first()
+    r = choose(_runs(spark, [("linear", .88, .91)]), allowed=("trees",)).first()
     assert r["reason"] == "family_not_allowed" and not r["promotable"]
 
 

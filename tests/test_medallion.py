@@ -86,7 +86,7 @@ def test_mostly_rule_and_optional_rule(spark):
 
 
 def test_label_and_date_checks(spark):
-    carac = spark.createDataFrame([("1", 2023, 2, 30, "23:57", "2A", 2, 99), ("2", 2023, 3, 1, "08:00", "75", 1, 7),
+    carac = spark.createDataFrame([("1", 2023, 4, 31, "19:41", "2B", 2, 88), ("2", 2023, 3, 1, "08:00", "75", 1, 7),
                                    ("3", 2023, 3, 2, "08:00", "13", 1, 1)],
                                   "Num_Acc string, an int, mois tinyint, jour tinyint, hrmn string, dep string, agg tinyint, col tinyint")
     for c in ("lum", "int", "atm"):
@@ -104,7 +104,7 @@ def test_label_and_date_checks(spark):
     f2 = facts["2"]
     assert (f2["nb_vehicules"], f2["flag_2roues_motorise"], f2["flag_poids_lourd"], f2["is_grave"]) == (3, True, True, True)
     assert f2["nb_voies"] == -1 and f2["type_collision"] == "Sans collision" and f2["departement"] == "75"
-    assert facts["1"]["heure"] == 23 and facts["1"]["departement"] == "2A"
+    assert facts["1"]["heure"] == 19 and facts["1"]["departement"] == "2B"
     assert facts["1"]["type_collision"] == "Non renseigné" and facts["1"]["agglomeration"]
 
 
