@@ -161,6 +161,23 @@ def _stars(tree: Tree, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack([tree.ids[first], tree.ids[other]], axis=1)
 
 
+def _forest(pairs: np.ndarray) -> np.ndarray:
+    """Pairs that join the same vectors as ``pairs``, at most one for each vector."""
+    ids, ends = np.unique(pairs, return_inverse=True)
+    first, second = ends.reshape(-1, 2).T
+    least = np.arange(len(ids))
+    while True:
+        low = np.minimum(least[first], least[second])
+        new = least.copy()
+        np.minimum.at(new, np.concatenate([first, second, least[first], least[second]]), np.tile(low, 4))
+        new = new[new]
+        if (new == least).all():
+            break
+        least = new
+    joined = least != np.arange(len(ids))
+    return np.stack([ids[least[joined]], ids[joined]], axis=1)
+
+
 def compare(trees: pa.Table, cosine: float) -> pa.Table:
     """Links between the two trees of a pair, or within one: rows (a, null, links of a), and pairs
     (a, b, null) that join all linked vectors, if not by their own link."""
@@ -172,7 +189,7 @@ def compare(trees: pa.Table, cosine: float) -> pa.Table:
     if a is not b:
         counts.append((b.ids, _degrees(lo_b, hi_b, hi_a - lo_a, len(b.ids))))
     pairs = np.concatenate([np.stack([a.ids[lo_a], b.ids[lo_b]], axis=1), _stars(a, lo_a, hi_a), _stars(b, lo_b, hi_b)])
-    pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+    pairs = _forest(pairs[pairs[:, 0] != pairs[:, 1]])
     ids, n = (np.concatenate(c) for c in zip(*counts))
     ids, n = ids[n > 0], n[n > 0]
     none = [None] * len(ids)

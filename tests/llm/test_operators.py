@@ -307,6 +307,18 @@ def test_near_duplicate_vectors(spark, monkeypatch, block):
     assert all((found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True) for k, _ in odd)
 
 
+def test_a_forest_joins_what_the_pairs_join():
+    rng = np.random.default_rng(8)
+    for n in (0, 1, 40, 400):
+        pairs = rng.integers(0, 300, (n, 2)) * 7
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        forest = cover_tree._forest(pairs)
+        keys = sorted(set(pairs.ravel().tolist()))
+        linked, kept = (set(map(tuple, np.concatenate([p, p[:, ::-1]]).tolist())) for p in (pairs, forest))
+        assert _plain_components(keys, lambda a, b: (a, b) in linked) == _plain_components(keys, lambda a, b: (a, b) in kept)
+        assert len(forest) < max(1, len(keys))
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
