@@ -24,6 +24,7 @@ from crashlens.llm.text import text_slices
 # a blank inside or at the end of a longer run of white space: the run's tokens span the cut
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _LONG_RUN = _SPACE + " (?:" + _SPACE + r"|\z)"
+SLICE_BYTES = 12 << 20  # of text encoded together
 _MARKS = list(".,;:!?")
 _MARKED = r"\p{L}[.,;:!?]\z"
 
@@ -39,7 +40,7 @@ class WordEncoder:
     remembered between calls; beyond that, those not met lately are forgotten.
     """
 
-    def __init__(self, memory: dict, capacity: int = 1_000_000):
+    def __init__(self, memory: dict, capacity: int = 700_000):
         self.memory, self.capacity = memory, capacity
 
     def _tokenizer(self) -> tuple[Tokenizer, re.Pattern | None, str, int]:
@@ -146,7 +147,8 @@ def encoded_texts(shared: Broadcast, texts: pa.Array, end_id: int | None
     """(position, ids with the end id) of each text of a batch, in slices of bounded size."""
     encoder = WordEncoder(shared.value)
     tail = [] if end_id is None else [end_id]
-    for lo, hi in text_slices(texts):
+    for lo, hi in text_slices(texts, SLICE_BYTES):
         ids, bounds = encoder.encode(texts.slice(lo, hi - lo))
+        pa.default_memory_pool().release_unused()  # two workers share an executor's memory
         for k in range(hi - lo):
             yield lo + k, np.append(ids[bounds[k]:bounds[k + 1]], tail).astype("<u4")
