@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
 
-BLOCK_TOKENS = 700_000
+BLOCK_TOKENS = 400_000
 SLICE_KEYS = 2_000_000      # keys that one task sums, about
 DELETED_SHARE = 16          # one training document in so many is held out to learn the weights
 BUCKETS = 64                # of context frequency, by powers of two
@@ -59,6 +59,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
     """Rows one at a time: a block is large, and a batch may hold many."""
     for k in range(batch.num_rows):
         yield {name: column[k].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+        pa.default_memory_pool().release_unused()
 
 
 def coded_blocks(docs: DataFrame) -> DataFrame:
