@@ -169,7 +169,7 @@ def load_gold(spark: SparkSession, lake: Lake, vintages: Sequence[int], drop_mis
     """Load the star schema for the given vintages; returns a per-vintage load report.
 
     Order: label check (before the date filter), date filter, integrity checks, dimension
-    upserts, then the facts of each loadable vintage replaced in one overwrite per vintage.
+    upserts, then the facts of all loadable vintages published in one step.
     """
     wide = conformed_facts(spark, lake, vintages).persist(StorageLevel.MEMORY_AND_DISK)
     per = wide.groupBy("_millesime").agg(
@@ -200,9 +200,7 @@ def load_gold(spark: SparkSession, lake: Lake, vintages: Sequence[int], drop_mis
             F.col("date_key").isNull() | F.col("lieu_key").isNull() | F.col("conditions_key").isNull()
             | F.col("collision_key").isNull()).select("_millesime").distinct().collect()]
         status = status.withColumn("loadable", F.col("loadable") & ~F.col("vintage").isin(dangling))
-        lk.write_vintages(keyed.where(~F.col("_millesime").isin(dangling)), lake.gold("gold_fact_accident"))
-        for r in status.where("loadable AND facts = 0").collect():  # its earlier facts are gone too
-            lk.replace_vintage(spark, keyed.limit(0), lake.gold("gold_fact_accident"), r["vintage"])
+        lk.publish_vintages(spark, keyed, lake.gold("gold_fact_accident"), [v for v in loadable if v not in dangling])
         keyed.unpersist()
     wide.unpersist()
     return status
@@ -235,14 +233,14 @@ def gold_lake(spark: SparkSession, data_dir: str, vintages: Sequence[int] = pres
 
 
 def read_facts(spark: SparkSession, lake: Lake) -> DataFrame:
-    path = lake.gold("gold_fact_accident")
-    if not lk.path_exists(spark, path):
+    facts = lk.read_published(spark, lake.gold("gold_fact_accident"))
+    if facts is None:
         schema = ("accident_id string, nb_vehicules smallint, nb_usagers smallint, "
                   "flag_2roues_motorise boolean, flag_poids_lourd boolean, flag_velo_edp boolean, "
                   "flag_pieton boolean, is_grave boolean, date_key bigint, lieu_key bigint, "
                   "conditions_key bigint, collision_key bigint, _millesime smallint")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).withColumn("_millesime", F.col("_millesime").cast("smallint"))
+    return facts.withColumn("_millesime", F.col("_millesime").cast("smallint"))
 
 
 def gold_star_load(spark: SparkSession, data_dir: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,3 +86,46 @@ def replace_vintage(spark: SparkSession, frame: DataFrame, path: str, vintage: i
     target = os.path.join(path, f"{partition}={vintage}")
     rows = frame.where(F.col(partition) == vintage).drop(partition)
     rows.write.mode("overwrite").parquet(target)
+
+
+def _snapshots(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The highest snapshot number in use and the folder of the newest complete snapshot."""
+    folder = os.path.join(path, "snapshots")
+    if not path_exists(spark, folder):
+        return 0, None
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((f.getPath().getName() for f in files.listStatus(hadoop_path)), reverse=True)
+    complete = (os.path.join(folder, n) for n in names if path_exists(spark, os.path.join(folder, n, "_SUCCESS")))
+    return int(names[0]) if names else 0, next(complete, None)
+
+
+def publish_vintages(spark: SparkSession, frame: DataFrame, path: str, vintages: Iterable[int],
+                     partition: str = "_millesime") -> None:
+    """Make ``frame`` the current rows of the given vintages, all in one step.
+
+    The rows go to a folder of their own; then a new snapshot lists the folder of every current
+    vintage. Readers follow the newest complete snapshot, so a run that stops half-way changes
+    nothing for them. A given vintage without rows is emptied, every other one stays as it is. Of two
+    runs that publish at once, the later one fails. Folders of former snapshots are kept.
+    """
+    given, run = [int(v) for v in vintages], f"run={uuid.uuid4().hex}"
+    number, current = _snapshots(spark, path)
+    rows = os.path.join(path, "rows", run)
+    frame.where(F.col(partition).isin(given)).write.partitionBy(partition).parquet(rows)
+    entries = [(v, run) for v in given if path_exists(spark, os.path.join(rows, f"{partition}={v}"))]
+    if current is not None:
+        entries += [(r["vintage"], r["run"]) for r in spark.read.parquet(current).collect() if r["vintage"] not in given]
+    spark.createDataFrame(entries, "vintage int, run string").coalesce(1).write.parquet(
+        os.path.join(path, "snapshots", f"{number + 1:08d}"))
+
+
+def read_published(spark: SparkSession, path: str, partition: str = "_millesime") -> DataFrame | None:
+    """The current rows of every published vintage; None while there are none."""
+    _, current = _snapshots(spark, path)
+    entries = [] if current is None else spark.read.parquet(current).collect()
+    if not entries:
+        return None
+    base = os.path.join(path, "rows")
+    return spark.read.option("basePath", base).parquet(
+        *[os.path.join(base, r["run"], f"{partition}={r['vintage']}") for r in entries]).drop("run")

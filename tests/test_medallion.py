@@ -133,6 +133,27 @@ def test_vintage_replacement(spark):
     assert stored == {"a": 2019}
 
 
+def test_published_vintages_change_in_one_step(spark, tmp_path):
+    path = str(tmp_path / "facts")
+    facts = spark.createDataFrame([("a", 2019), ("b", 2019), ("c", 2020), ("d", 2021)], "accident_id string, _millesime int")
+
+    def current():
+        return {(r["accident_id"], r["_millesime"]) for r in lk.read_published(spark, path).collect()}
+
+    assert lk.read_published(spark, path) is None
+    lk.publish_vintages(spark, facts, path, [2019, 2020])
+    assert current() == {("a", 2019), ("b", 2019), ("c", 2020)}
+    lk.publish_vintages(spark, facts.where("accident_id IN ('b', 'd')"), path, [2020, 2021])  # 2020 is emptied
+    assert current() == {("a", 2019), ("b", 2019), ("d", 2021)}
+    broken = facts.withColumn("accident_id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        lk.publish_vintages(spark, broken, path, [2019])
+    os.makedirs(os.path.join(path, "snapshots", "00000003"))  # as a run leaves it that stops while it writes its list
+    assert current() == {("a", 2019), ("b", 2019), ("d", 2021)}
+    lk.publish_vintages(spark, facts.limit(0), path, [2019, 2021])
+    assert lk.read_published(spark, path) is None
+
+
 def test_lake_on_test_tables(spark, sf001):
     root = tempfile.mkdtemp(prefix="lake-")
     runs = {r["vintage"]: r for r in medallion.medallion_run(spark, sf001, lake_dir=root).collect()}
@@ -143,7 +164,7 @@ def test_lake_on_test_tables(spark, sf001):
     for v, r in runs.items():
         assert (r["status"] == "failed_quality") == (v in failing)
         assert (r["fact_rows"] > 0) == (r["status"] == "loaded")
-    facts = spark.read.parquet(os.path.join(root, "gold", "gold_fact_accident"))
+    facts = medallion.read_facts(spark, medallion.Lake(root))
     assert {r[0] for r in facts.select("_millesime").distinct().collect()} == {
         v for v, r in runs.items() if r["status"] == "loaded"}
     for d in star.DIMENSIONS:
