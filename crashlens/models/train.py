@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import presets
@@ -173,8 +173,12 @@ def predict(model: PipelineModel, spec: ModelSpec, rows: DataFrame) -> DataFrame
     """Adds ``probability`` (of severe) to the rows; other columns pass through."""
     out = model.transform(model_frame(rows, spec, label="__none__"))
     keep = [c for c in rows.columns if c not in spec.features]
-    prob = vector_to_array(F.col("probability"))[1]
-    return out.select(*keep, F.greatest(F.least(prob, F.lit(1.0)), F.lit(0.0)).alias("probability"))
+    return out.select(*keep, severe_probability().alias("probability"))
+
+
+def severe_probability() -> Column:
+    """The probability of the severe class in a fitted model's output."""
+    return F.greatest(F.least(vector_to_array(F.col("probability"))[1], F.lit(1.0)), F.lit(0.0))
 
 
 @dataclass(frozen=True)

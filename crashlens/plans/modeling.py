@@ -458,13 +458,12 @@ def top_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rows(spark: SparkSession, b: tr.Bundle, model: PipelineModel, rows: DataFrame, key: str,
-               train_rows: DataFrame | None = None) -> DataFrame:
-    """Probability, decision, threshold, version and top contributions of a loaded bundle."""
-    probs = tr.predict(model, b.spec, rows).select(key, "probability")
-    contribs = ex.contributions(spark, b, model, rows, key, train_rows).select(key, "contributions")
-    out = probs.join(contribs, key, "left")
+               train_rows: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Probability, decision, threshold, version and top contributions of a loaded bundle, beside
+    the key and the ``keep`` columns."""
+    out = ex.contributions(spark, b, model, rows, key, train_rows, keep)
     return out.select(
-        key, F.when(F.col("probability") >= b.threshold, F.lit("grave")).otherwise(F.lit("non_grave"))
+        key, *keep, F.when(F.col("probability") >= b.threshold, F.lit("grave")).otherwise(F.lit("non_grave"))
         .alias("gravite_predite"), F.col("probability").alias("probabilite"),
         F.lit(b.threshold).alias("seuil_decision"), F.lit(b.version).alias("modele_version"),
         top_k(F.col("contributions"), b.features).alias("top_contributions"))

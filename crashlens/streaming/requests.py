@@ -9,6 +9,8 @@ queries over that table joined to a minute spine, so minutes without requests st
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,13 +60,31 @@ def stream_minute_counts(spark: SparkSession, source: str, state_dir: str | None
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    query = (minute_counts(stream, edges).writeStream.outputMode("complete")
-             .option("checkpointLocation", os.path.join(base, "checkpoint"))
-             .foreachBatch(publish).trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (minute_counts(stream, edges).writeStream.outputMode("complete")
+                 .option("checkpointLocation", os.path.join(base, "checkpoint"))
+                 .foreachBatch(publish).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(sink)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB: on local disk, not in executor memory.
+
+    Request ids are remembered for good, since a log line may be shipped again however late.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def file_stream(spark: SparkSession, source: str, files_per_batch: int = 64) -> DataFrame:
     """Stream the Parquet files of a landing folder, oldest first; a single landed file is
     streamed from its folder through a file-name filter."""

@@ -84,7 +84,7 @@ def test_scoring_stream_neither_loses_nor_repeats_requests(spark, tmp_path):
     source, out = str(tmp_path / "log"), str(tmp_path / "out")
 
     def score(rows):  # stands in for a model: any function of a feature row
-        return rows.select("request_id", F.lit("grave").alias("gravite_predite"), (F.col("nb_voies") / 7).alias("probabilite"),
+        return rows.select("request_id", "received_at", "area", F.lit("grave").alias("gravite_predite"), (F.col("nb_voies") / 7).alias("probabilite"),
                            F.lit(0.5).alias("seuil_decision"), F.lit("v1").alias("modele_version"))
 
     _landing(spark, source, range(1, 20), 1)
