@@ -31,22 +31,40 @@ def grid_cell(p: F.Column) -> F.Column:
     return F.least(F.greatest(k, F.lit(0)), F.lit(GRID))
 
 
+def grid_counts(scored: DataFrame, group_cols: Sequence[str] = (), y: str = "y", p: str = "p") -> DataFrame:
+    """Scored rows counted (``n``) per group, label and cell of the threshold grid.
+
+    ``p`` becomes the cell's lower end, which lies on the same side of every grid threshold as the
+    scores it stands for. So the counts answer every threshold and every metric at one, and counts
+    of different rows can be added up.
+    """
+    cell = (grid_cell(F.col(p)) / F.lit(100.0)).alias("p")
+    return scored.groupBy(*group_cols, F.col(y).alias("y"), cell).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _rows(n: str | None, condition: F.Column | None = None) -> F.Column:
+    """How many rows meet the condition; with ``n``, each row stands for that many."""
+    condition = F.lit(True) if condition is None else condition
+    return F.count_if(condition) if n is None else F.coalesce(F.sum(F.when(condition, F.col(n))), F.lit(0))
+
+
 def calibrate_threshold(scored: DataFrame, group_cols: Sequence[str] = (),
                         target_recall: float = presets.RECALL_TARGET,
-                        y: str = "y", p: str = "p") -> DataFrame:
+                        y: str = "y", p: str = "p", n: str | None = None) -> DataFrame:
     """Largest grid threshold whose recall meets the target, per group.
 
     A row is predicted positive at t when p >= t. Recall(k) is the share of positives whose
     cell is at least k, a reverse running sum over a 99-cell histogram per group. When no
     grid point meets the target, the smallest point of best recall (0.01) is kept.
 
+    Rows may be counted ones, see ``grid_counts``; ``n`` then names their count.
+
     Returns group columns, threshold, recall, positives, rows.
     """
     g = list(group_cols)
-    totals = scored.groupBy(*g).agg(F.count(F.lit(1)).alias("rows"),
-                                    F.count_if(F.col(y) == 1).alias("positives"))
+    totals = scored.groupBy(*g).agg(_rows(n).alias("rows"), _rows(n, F.col(y) == 1).alias("positives"))
     hist = (scored.where(F.col(y) == 1).withColumn("k", grid_cell(F.col(p)))
-            .groupBy(*g, "k").agg(F.count(F.lit(1)).alias("cnt")))
+            .groupBy(*g, "k").agg(_rows(n).alias("cnt")))
     spine = totals.select(*g, "rows", "positives",
                           F.explode(F.sequence(F.lit(1), F.lit(GRID))).alias("k"))
     cells = spine.join(hist, [*g, "k"], "left").fillna(0, ["cnt"])
@@ -62,13 +80,13 @@ def calibrate_threshold(scored: DataFrame, group_cols: Sequence[str] = (),
 
 
 def confusion(df: DataFrame, group_cols: Sequence[str] = (), y: str = "y",
-              pred: str = "pred") -> DataFrame:
-    """tp, fp, fn, tn per group."""
+              pred: str = "pred", n: str | None = None) -> DataFrame:
+    """tp, fp, fn, tn per group; ``n`` as in ``calibrate_threshold``."""
     return df.groupBy(*group_cols).agg(
-        F.count_if((F.col(y) == 1) & F.col(pred)).alias("tp"),
-        F.count_if((F.col(y) == 0) & F.col(pred)).alias("fp"),
-        F.count_if((F.col(y) == 1) & ~F.col(pred)).alias("fn"),
-        F.count_if((F.col(y) == 0) & ~F.col(pred)).alias("tn"))
+        _rows(n, (F.col(y) == 1) & F.col(pred)).alias("tp"),
+        _rows(n, (F.col(y) == 0) & F.col(pred)).alias("fp"),
+        _rows(n, (F.col(y) == 1) & ~F.col(pred)).alias("fn"),
+        _rows(n, (F.col(y) == 0) & ~F.col(pred)).alias("tn"))
 
 
 def _div0(a: F.Column, b: F.Column) -> F.Column:

@@ -15,10 +15,11 @@ from crashlens.functions.columns import lenient_int, strip, strip_nonempty
 from crashlens.operators import accidents as acc
 from crashlens.operators import drift as drift_ops
 from crashlens.operators import evaluation as ev
+from crashlens.operators.calibration import calibration_levels
 from crashlens.operators.reshape import attach
 from crashlens.plans import sqltext as q
 from crashlens.plans.rollups import single_drivers
-from crashlens.sources.tables import read_table, run_dir
+from crashlens.sources.tables import checkpointed, read_table, run_dir
 
 
 def scored_accidents(usagers: DataFrame) -> DataFrame:
@@ -146,14 +147,20 @@ AREA_ZONE = f"""{SCORED},
   val AS (SELECT * FROM az WHERE split = 'validation')"""
 
 
-def area_thresholds(rows: DataFrame, min_positives: int = presets.MIN_GROUP_POSITIVES,
+def policy_counts(rows: DataFrame) -> DataFrame:
+    """All that threshold policies need to know of scored rows: counts per split, area, zone, label
+    and grid cell. They are stored, so the rows are scored once however many policies are compared."""
+    return checkpointed(ev.grid_counts(rows, ["split", "area", "zone"]))
+
+
+def area_thresholds(cells: DataFrame, min_positives: int = presets.MIN_GROUP_POSITIVES,
                     target: float = presets.RECALL_TARGET) -> DataFrame:
-    """area, val_positives, threshold, source ('area' or 'global') for areas in ``rows``."""
-    val = rows.where(F.col("split") == "validation")
-    glob = ev.calibrate_threshold(val, [], target).select(F.col("threshold").alias("global_t"))
-    per = ev.calibrate_threshold(val, ["area"], target).select(
+    """area, val_positives, threshold, source ('area' or 'global') for areas in ``policy_counts``."""
+    val = cells.where(F.col("split") == "validation")
+    glob = ev.calibrate_threshold(val, [], target, n="n").select(F.col("threshold").alias("global_t"))
+    per = ev.calibrate_threshold(val, ["area"], target, n="n").select(
         "area", F.col("threshold").alias("area_t"), F.col("positives").alias("val_positives"))
-    areas = rows.select("area").distinct()
+    areas = cells.select("area").distinct()
     out = attach(areas.join(per, "area", "left"), glob)
     use_area = F.coalesce(F.col("val_positives"), F.lit(0)) >= min_positives
     return out.select("area", F.coalesce(F.col("val_positives"), F.lit(0)).alias("val_positives"),
@@ -163,7 +170,7 @@ def area_thresholds(rows: DataFrame, min_positives: int = presets.MIN_GROUP_POSI
 
 def group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-area thresholds on validation, global threshold for areas with few positives."""
-    return area_thresholds(_with_area_zone(spark, data_dir))
+    return area_thresholds(policy_counts(_with_area_zone(spark, data_dir)))
 
 
 GROUP_THRESHOLDS_SQL = f"""WITH {AREA_ZONE},
@@ -176,20 +183,20 @@ SELECT areas.area, coalesce(a.positives, 0) AS val_positives,
 FROM areas LEFT JOIN a USING (area) CROSS JOIN g"""
 
 
-def hierarchy(rows: DataFrame, min_positives: int = presets.MIN_GROUP_POSITIVES,
+def hierarchy(cells: DataFrame, min_positives: int = presets.MIN_GROUP_POSITIVES,
               target: float = presets.RECALL_TARGET) -> DataFrame:
-    """area, threshold, level ('area', 'zone', 'global'), dominant_zone; plus global_t."""
-    val = rows.where(F.col("split") == "validation")
-    glob = ev.calibrate_threshold(val, [], target).select(F.col("threshold").alias("global_t"))
-    zone_t = ev.calibrate_threshold(val.where(F.col("zone").isNotNull()), ["zone"], target).select(
+    """area, threshold, level ('area', 'zone', 'global') and dominant_zone for areas in ``policy_counts``."""
+    val = cells.where(F.col("split") == "validation")
+    glob = ev.calibrate_threshold(val, [], target, n="n").select(F.col("threshold").alias("global_t"))
+    zone_t = ev.calibrate_threshold(val.where(F.col("zone").isNotNull()), ["zone"], target, n="n").select(
         F.col("zone").alias("dominant_zone"), F.col("threshold").alias("zone_t"))
-    per = ev.calibrate_threshold(val, ["area"], target).select(
+    per = ev.calibrate_threshold(val, ["area"], target, n="n").select(
         "area", F.col("threshold").alias("area_t"), F.col("positives").alias("val_positives"))
-    zc = (val.where(F.col("zone").isNotNull()).groupBy("area", "zone").count()
+    zc = (val.where(F.col("zone").isNotNull()).groupBy("area", "zone").agg(F.sum("n").alias("count"))
           .groupBy("area").agg(F.min(F.struct((-F.col("count")).alias("neg"), F.col("zone")))
                                .alias("m"))
           .select("area", F.col("m.zone").alias("dominant_zone")))
-    areas = rows.select("area").distinct()
+    areas = cells.select("area").distinct()
     out = attach(areas.join(per, "area", "left").join(zc, "area", "left")
                  .join(F.broadcast(zone_t), "dominant_zone", "left"), glob)
     use_area = F.coalesce(F.col("val_positives"), F.lit(0)) >= min_positives
@@ -205,7 +212,7 @@ def hierarchy(rows: DataFrame, min_positives: int = presets.MIN_GROUP_POSITIVES,
 
 def hierarchical_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-area thresholds falling back to the dominant zone's, then to the global one."""
-    return hierarchy(_with_area_zone(spark, data_dir))
+    return hierarchy(policy_counts(_with_area_zone(spark, data_dir)))
 
 
 HIERARCHICAL_THRESHOLDS_SQL = f"""WITH {AREA_ZONE},
@@ -228,28 +235,29 @@ LEFT JOIN z ON z.zone = dz.dominant_zone CROSS JOIN g"""
 
 def compare_policies(rows: DataFrame, paris_area: str = "75") -> DataFrame:
     """Recall and macro F1 on test rows for the four threshold policies, national and Paris."""
-    val = rows.where(F.col("split") == "validation")
-    glob = ev.calibrate_threshold(val, []).select(F.col("threshold").alias("t_global"))
-    zone_t = ev.calibrate_threshold(val.where(F.col("zone").isNotNull()), ["zone"]).select(
+    cells = policy_counts(rows)
+    val = cells.where(F.col("split") == "validation")
+    glob = ev.calibrate_threshold(val, [], n="n").select(F.col("threshold").alias("t_global"))
+    zone_t = ev.calibrate_threshold(val.where(F.col("zone").isNotNull()), ["zone"], n="n").select(
         "zone", F.col("threshold").alias("t_zone_own"))
-    area_t = area_thresholds(rows).select("area", F.col("threshold").alias("t_area"))
-    hier_t = hierarchy(rows).select("area", F.col("threshold").alias("t_hier"))
-    test = (attach(rows.where(F.col("split") == "test"), glob)
+    area_t = area_thresholds(cells).select("area", F.col("threshold").alias("t_area"))
+    hier_t = hierarchy(cells).select("area", F.col("threshold").alias("t_hier"))
+    test = (attach(cells.where(F.col("split") == "test"), glob)
             .join(F.broadcast(zone_t), "zone", "left")
             .join(area_t, "area", "left").join(hier_t, "area", "left"))
     pol = test.select(
-        "y", "p", "area",
+        "y", "p", "n", "area",
         F.col("t_global").alias("global"),
         F.coalesce("t_zone_own", "t_global").alias("zone"),
         F.coalesce("t_area", "t_global").alias("area_t"),
         F.coalesce("t_hier", "t_global").alias("hierarchical"))
-    long = pol.unpivot(["y", "p", "area"], ["global", "zone", "area_t", "hierarchical"],
+    long = pol.unpivot(["y", "p", "n", "area"], ["global", "zone", "area_t", "hierarchical"],
                        "policy", "t").withColumn(
         "policy", F.when(F.col("policy") == "area_t", F.lit("area")).otherwise(F.col("policy")))
     long = long.withColumn("pred", F.col("p") >= F.col("t"))
     sliced = long.withColumn("slice", F.lit("national")).unionByName(
         long.where(F.col("area") == paris_area).withColumn("slice", F.lit("paris")))
-    r = ev.with_rates(ev.confusion(sliced, ["policy", "slice"]))
+    r = ev.with_rates(ev.confusion(sliced, ["policy", "slice"], n="n"))
     return r.select("policy", "slice", "n", F.col("recall1").alias("recall"), "macro_f1")
 
 
@@ -258,6 +266,12 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_policies(_with_area_zone(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores as probabilities, fitted on the validation year and checked on the test year."""
+    rows = _scored(spark, data_dir)
+    return calibration_levels(*[rows.where(F.col("split") == s) for s in ("validation", "test")])
+
+
 def _test_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     usagers = read_table(spark, data_dir, "usagers",
                          ["Num_Acc", "vintage", "grav", "catu", "sexe", "an_nais"])

@@ -1,14 +1,18 @@
-"""How well the lake's coarser places and dates hide single accidents."""
+"""How well coarser places and dates hide single accidents, and how long reports stay personal."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import hour_of_hrmn, lenient_int, strip_nonempty
 from crashlens.operators.accidents import first_rows
 from crashlens.plans import sqltext as q
-from crashlens.sources.tables import read_table
+from crashlens.plans.service import SCORING, scoring_requests
+from crashlens.sources.tables import read_table, run_dir
 
 
 def cell_sizes(accidents: DataFrame, levels: dict[str, list[Column]]) -> DataFrame:
@@ -62,3 +66,40 @@ FROM cells GROUP BY level, vintage"""
 
 
 REIDENTIFICATION_AUDIT_SQL = _audit_sql()
+
+
+RETENTION_DAYS = 30
+
+
+def request_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 12, 15),
+                      out_dir: str | None = None) -> DataFrame:
+    """The scoring requests as the retention rule leaves them at ``as_of`` (UTC), written as a table.
+
+    Reports received 30 days before or earlier keep only area, year, month and hour. The table is the
+    only thing written, so nothing that the job leaves behind holds the removed values.
+    """
+    log = read_table(spark, data_dir, "api_requests", ["request_id", "received_at", "caller", "endpoint", "method", "body"])
+    received = F.to_utc_timestamp("received_at", F.current_timezone())
+    limit = F.lit((as_of - dt.timedelta(days=RETENTION_DAYS)).isoformat(sep=" ")).cast("timestamp_ntz")
+    old = F.coalesce(received.cast("timestamp_ntz") <= limit, F.lit(False))
+    body = F.try_parse_json("body")
+    area = F.try_variant_get(body, "$.departement", "variant")
+    whole = F.schema_of_variant(body).startswith("OBJECT") & (F.schema_of_variant(area) == "STRING")
+    kept = scoring_requests(log).select(
+        old.alias("anonymised"), F.year(received).alias("annee"), F.month(received).alias("mois"), F.hour(received).alias("heure"),
+        F.when(whole, F.try_variant_get(body, "$.departement", "string")).alias("departement"),
+        *[F.when(~old, F.col(c)).alias(c) for c in ("request_id", "received_at", "caller", "body")])
+    path = os.path.join(out_dir or run_dir(spark, "request_retention"), "requests")
+    kept.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+REQUEST_RETENTION_SQL = f"""WITH
+  r AS (SELECT DISTINCT ON (request_id) *, received_at <= TIMESTAMP '2026-11-15 00:00:00' AS old FROM api_requests
+        WHERE endpoint = '{SCORING}' AND method = 'POST')
+SELECT old AS anonymised, CAST(year(received_at) AS INTEGER) AS annee, CAST(month(received_at) AS INTEGER) AS mois,
+       CAST(hour(received_at) AS INTEGER) AS heure,
+       CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END, '$.departement') = 'VARCHAR'
+            THEN json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.departement') END AS departement,
+       CASE WHEN NOT old THEN request_id END AS request_id, CASE WHEN NOT old THEN received_at END AS received_at,
+       CASE WHEN NOT old THEN caller END AS caller, CASE WHEN NOT old THEN body END AS body FROM r"""

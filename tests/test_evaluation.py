@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import drift as drift_ops
 from crashlens.operators import evaluation as ev
+from crashlens.operators.calibration import calibration_levels
 from crashlens.plans.modeling import choose
+from crashlens.plans.planning import rank_slots
 
 
 def _scored(spark, ys, ps, group=None):
@@ -165,3 +167,45 @@ def test_prefix_sums_number_shuffled_keys_exactly_once(spark):
     out = ev.prefix_sums(keys, [], [F.asc("k")], ["one"], partitions=8)
     got = sorted((r["k"], r["cum_one"]) for r in out.collect())
     assert got == [(k, k + 1) for k in range(n)]
+
+
+def test_grid_counts_answer_every_threshold(spark):
+    rng = np.random.default_rng(3)
+    scores = [*rng.random(300), 0.0, 1.0, 0.07, 0.29, 0.57, 0.99]  # the last four lie on the grid
+    rows = spark.createDataFrame([(int(rng.random() < p), float(p), "ab"[i % 2]) for i, p in enumerate(scores)],
+                                 "y int, p double, area string")
+    cells = ev.grid_counts(rows, ["area"])
+    assert sorted(ev.calibrate_threshold(cells, ["area"], n="n").collect()) == sorted(
+        ev.calibrate_threshold(rows, ["area"]).collect())
+    for t in (0.01, 0.07, 0.29, 0.57, 0.99):
+        counted, plain = (ev.confusion(df.withColumn("pred", F.col("p") >= t), ["area"], n=n)
+                          for df, n in ((cells, "n"), (rows, None)))
+        assert sorted(counted.collect()) == sorted(plain.collect())
+
+
+def test_calibration_is_the_best_non_decreasing_fit(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(rng.random() < p), float(p)) for p in rng.integers(1, 30, 400) / 32]
+    test = [(1, 0.001), (0, 0.5), (1, 0.501), (0, 0.999)]  # below, on, between and above the known scores
+    frames = [spark.createDataFrame(r, "y int, p double") for r in (rows, test)]
+    scores = sorted({p for _, p in rows})
+    mean = {(a, b): np.mean([y for y, p in rows if a <= p <= b]) for a in scores for b in scores if a <= b}
+    best = {s: max(min(mean[a, b] for b in scores if b >= s) for a in scores if a <= s) for s in scores}
+    levels = [r.asDict() for r in calibration_levels(*frames).orderBy("level").collect()]
+    assert [r["level"] for r in levels] == list(range(1, len(levels) + 1))
+    assert [r["calibrated"] for r in levels] == pytest.approx(sorted(set(best.values())))
+    for r in levels:
+        held = [s for s in scores if best[s] == pytest.approx(r["calibrated"], abs=1e-12)]
+        assert (r["score_from"], r["score_to"]) == (held[0], held[-1])
+        assert r["validation_rows"] == sum(p in held for _, p in rows)
+    below = [max([s for s in scores if s <= p], default=scores[0]) for _, p in test]
+    assert [r["test_rows"] for r in levels] == [sum(r["score_from"] <= s <= r["score_to"] for s in below) for r in levels]
+    assert all((r["observed"] is None) == (r["test_rows"] == 0) for r in levels)
+
+
+def test_slots_are_ranked_by_past_severe_accidents(spark):
+    rows = [("13", 8.0, 2021), ("13", 8.0, 2022), ("06", 8.0, 2022), ("06", 17.0, 2023), ("13", 8.0, 2023), (None, 8.0, 2022)]
+    found = rank_slots(spark.createDataFrame([(*r, True) for r in rows] + [("75", 1.0, 2022, False)],
+                                             "departement string, heure double, annee int, is_grave boolean")).orderBy("rank")
+    assert [tuple(r) for r in found.collect()] == [
+        ("13", 8, 2, 1, 1, 2 / 3, 0.5), ("06", 8, 1, 0, 2, 1.0, 0.5), ("06", 17, 0, 1, 3, 1.0, 1.0)]

@@ -15,7 +15,7 @@ from crashlens import presets
 from crashlens.models import explain as ex
 from crashlens.models import train as tr
 from crashlens.operators import evaluation as ev
-from crashlens.plans import modeling
+from crashlens.plans import modeling, retraining
 from crashlens.plans.modeling import top_k
 
 
@@ -106,6 +106,7 @@ def test_family_recovers_planted_signal_and_explains_exactly(spark, family, para
     got = c.join(pred, "accident_id").collect()
     for r in got:
         assert abs(sum(r["contributions"]) + r["base"] - r["margin"]) < 1e-6
+        assert r["probability"] == pytest.approx(r["p"], abs=1e-12)
         if family == "boosted_leafwise":
             assert 1 / (1 + math.exp(-r["margin"])) == pytest.approx(r["p"], abs=1e-9)
         if family == "random_forest":
@@ -165,3 +166,17 @@ def test_boosting_learns_where_missing_values_go(spark):
     low, high = (scored.where(F.col("is_grave") == grave).agg(F.min("probability"), F.max("probability")).first()
                  for grave in (False, True))
     assert low[1] < 0.5 < high[0]
+
+
+def test_retraining_never_sees_the_tested_vintage(spark, monkeypatch):
+    rows = _planted(spark, 300).cache()
+    spec = tr.ModelSpec("boosted_leafwise", ("vitesse_max", "heure"), {"maxIter": 2, "maxDepth": 1})
+    seen = []
+    fit = tr.fit
+    monkeypatch.setattr(tr, "fit", lambda s, known: seen.append(known.agg(F.max("annee")).first()[0]) or fit(s, known))
+    found = {(r[0], r[1]): r for r in retraining.replay(rows, spec)}
+    assert sorted(seen) == [2019, 2020, 2021]
+    assert sorted(found) == [(year, name) for year in (2021, 2022, 2023) for name in ("kept", "retrained")]
+    assert found[2021, "kept"][2:] == found[2021, "retrained"][2:]
+    assert [found[year, "retrained"][2] for year in (2021, 2022, 2023)] == [60, 120, 180]
+    assert {found[year, "kept"][2:4] for year in (2021, 2022, 2023)} == {found[2021, "kept"][2:4]}
