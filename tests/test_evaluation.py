@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import drift as drift_ops
 from crashlens.operators import evaluation as ev
 from crashlens.operators.calibration import calibration_levels
+from crashlens.plans.live_drift import daily_drift
 from crashlens.plans.modeling import choose
 from crashlens.plans.planning import rank_slots
 
@@ -209,3 +211,22 @@ def test_slots_are_ranked_by_past_severe_accidents(spark):
                                              "departement string, heure double, annee int, is_grave boolean")).orderBy("rank")
     assert [tuple(r) for r in found.collect()] == [
         ("13", 8, 2, 1, 1, 2 / 3, 0.5), ("06", 8, 1, 0, 2, 1.0, 0.5), ("06", 17, 0, 1, 3, 1.0, 1.0)]
+
+
+def test_daily_drift_equals_psi_of_each_days_sample(spark):
+    rng = np.random.default_rng(8)
+    reference = spark.createDataFrame([("ab"[int(rng.integers(2))], float(rng.normal())) for _ in range(200)], "c string, x double")
+    dates = [dt.date(2026, 11, d) for d in (1, 2, 2, 3, 9, 10)]  # no sample of three days reaches 6 to 8
+    rows = [(d, "abz"[i % 3], float(rng.normal()) if i % 5 else None) for i, d in enumerate(dates * 12)]
+    schema = "day date, c string, x double"
+    found = {(r["day"], r["feature"]): r for r in daily_drift(
+        reference, spark.createDataFrame(rows, schema), ["c"], ["x"], days=3).collect()}
+    assert {day.day for day, _ in found} == {1, 2, 3, 4, 5, 9, 10}
+    for day in (3, 5, 10):
+        sample = [r for r in rows if day - 3 < r[0].day <= day]
+        both = drift_ops.long_sample(reference, "reference", ["c"], ["x"]).unionByName(
+            drift_ops.long_sample(spark.createDataFrame(sample, schema), "current", ["c"], ["x"]))
+        for r in drift_ops.psi(both).collect():
+            got = found[dt.date(2026, 11, day), r["feature"]]
+            assert got["psi"] == pytest.approx(r["psi"], abs=1e-12) and got["requests"] == len(sample)
+            assert got["retrain"] == any(found[dt.date(2026, 11, day), f]["psi"] >= 0.2 for f in "cx")
