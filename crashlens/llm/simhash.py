@@ -56,6 +56,7 @@ def close_pairs(prints: DataFrame, distance: int, segments: int = 2) -> DataFram
     differ in at most distance // segments bits in some segment. So each segment's values are
     indexed, every value within that radius of a fingerprint's segment is looked up, and the
     complete distance decides. Each pair comes from its smaller fingerprint, once per segment hit.
+    The index grows with the texts, so it is never broadcast, small as its files may be.
     """
     width = 64 // segments
     ball = [sum(1 << bit for bit in bits) for r in range(distance // segments + 1)
@@ -69,7 +70,7 @@ def close_pairs(prints: DataFrame, distance: int, segments: int = 2) -> DataFram
               .select("fingerprint", "a", "s.segment", "s.value",
                       F.explode(F.array(*[F.lit(m).cast("bigint") for m in ball])).alias("flip"))
               .select("fingerprint", "a", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
-    found = probes.join(table, ["segment", "value"]).where(
+    found = probes.join(table.hint("merge"), ["segment", "value"]).where(
         (F.col("fingerprint") < F.col("other"))
         & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= distance))
     return found.select("a", "b")
@@ -88,7 +89,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Data
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-classes")
     named = nodes.where("node is not null")
     components = connected_components(close_pairs(named, distance))
-    classes = nodes.join(components, nodes["node"] == components["key"], "left").select(
+    classes = nodes.join(components.hint("merge"), nodes["node"] == components["key"], "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

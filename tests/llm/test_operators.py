@@ -19,6 +19,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -187,6 +188,15 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{k: 10 for k in range(10, 31)}, **{k: 100 for k in range(100, 160)}, 6: 6, 7: 6}
 
 
+def test_growing_tables_are_not_broadcast(spark):
+    links = spark.range(1, 50).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
+    prints = spark.range(50).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("node"))
+    for rows in (components.star_step(links, few=False), simhash.close_pairs(prints, 3)):
+        rows.collect()
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert components.star_step(links, few=True).count() == components.star_step(links, few=False).count() == 49
+
+
 def test_warc_round_trip(spark):
     pages = [(5, "http://a.example/1", "<p>été</p>"), (3, "http://a.example/2", "<p>été</p>"), (9, None, None), (8, "x\r\ny", ""),
              (1, "http://b.example", "solo" * 50_000), (7, "http://a.example/3", "<p>été</p>")]
