@@ -250,6 +250,19 @@ def test_classifier_on_held_out_documents(spark, sf001, docs):
     assert {round(r["score"], 6) for r in quality_classifier.score(docs, untrained).collect()} == {quality_classifier.CUT}
 
 
+def test_classifier_learns_from_every_label(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "GROUP_ROWS", 8_000)
+    table = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.repeat(F.lit("ab "), (F.col("id") % 200).cast("int")),
+        F.repeat(F.lit("7"), F.floor(F.col("id") / 200).cast("int"))).alias("text"))
+    labels = table.select("doc_id", (F.col("doc_id") % 200 + F.col("doc_id") % 7 > 110).cast("int").alias("quality"))
+    model = quality_classifier.train(table, labels)
+    scores = quality_classifier.score(table, model)
+    good = labels.where("quality = 1").count()
+    assert scores.where(F.col("score") > quality_classifier.CUT + 1e-9).count() <= good
+    assert scores.where(F.col("score") > quality_classifier.CUT - 1e-9).count() >= good
+
+
 def test_language_model(docs, empty):
     marked = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).selectExpr("*", "doc_id % 5 <> 0 as train")
     texts = {k: (t or "").encode().lower().split() + [b"\n"] for k, t in _texts() if k is not None}
