@@ -65,6 +65,16 @@ def test_tree_shap_equals_brute_force_shapley_values():
     assert np.abs(phi.sum(1) + ex.expected_margin(trees, scales) - ex.margin(trees, scales, X)).max() < 1e-10
 
 
+def test_many_rows_are_explained_like_few():
+    rng = np.random.default_rng(5)
+    trees = [_rand_tree(rng, depth, 4) for depth in (0, 2, 5)]
+    X = rng.normal(size=(90, 4))
+    phi = ex.tree_shap(trees, [1.0, 0.5, 2.0], X)  # more rows than a leaf has patterns
+    few = np.concatenate([ex.tree_shap(trees, [1.0, 0.5, 2.0], X[lo:lo + 3]) for lo in range(0, 90, 3)])
+    assert np.abs(phi - few).max() < 1e-12
+    assert np.abs(phi[0] - _brute(trees, [1.0, 0.5, 2.0], X[0], 4)).max() < 1e-10
+
+
 def _planted(spark, n=600, seed=42):
     """Made-up feature rows with a planted signal: severe when the speed limit is high."""
     rng = np.random.default_rng(seed)
