@@ -112,7 +112,8 @@ def test_family_recovers_planted_signal_and_explains_exactly(spark, family, para
     b = tr.save_bundle(spark, model, spec, 0.5, path)
     b2, m2 = tr.load_bundle(spark, path)
     assert (b2.threshold, b2.version, b2.family) == (b.threshold, b.version, b.family)
-    c = ex.contributions(spark, b2, m2, test, "accident_id", train if family == "logistic" else None)
+    c = ex.contributions(spark, b2, m2, test.coalesce(1), "accident_id", train if family == "logistic" else None)
+    assert c.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     got = c.join(pred, "accident_id").collect()
     for r in got:
         assert abs(sum(r["contributions"]) + r["base"] - r["margin"]) < 1e-6
