@@ -171,3 +171,9 @@ def test_latency_rule_has_no_data_before_the_first_scoring_request(spark):
     states = metrics.alert_states(metrics.latency_view(counts), metrics.error_view(counts), counts)
     found = [r["state"] for r in states.where("rule = 'latency_p95'").orderBy("t").collect()]
     assert found == ["NoData"] * 3 + ["Normal"]
+
+
+def test_bodies_are_not_parsed_anew_for_every_check(spark):
+    rows = spark.range(3).select("id", F.col("id").cast("string").alias("body"))
+    plan = req.features(req.validate(rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("parseJson") <= 2  # in one projection, which computes it once
