@@ -64,6 +64,14 @@ def test_silver_drops_blank_rows_and_bands_ages(spark):
     assert "an_nais" not in s[0].asDict()
 
 
+def test_silver_strips_every_value_once(spark, sf001):
+    for table, spec in SILVER_SPECS.items():
+        bronze = clean.to_bronze(spark.read.parquet(f"{sf001}/{table}.parquet"), STAMP)
+        plan = clean.to_silver(bronze, spec)._jdf.queryExecution().optimizedPlan().toString()
+        key = 1  # rows without a key are left out first
+        assert 0 < plan.count("TRIM(BOTH") + plan.count("trim(") <= len(bronze.columns) + key
+
+
 def test_in_set_rule_fails_and_gate_raises(spark):
     df = spark.createDataFrame([("1", 1, 2023), ("2", 99, 2023)], "Num_Acc string, agg tinyint, _millesime int")
     rep = quality.run_suite(df, "caracteristiques", [r for r in QUALITY_SUITES["caracteristiques"]
