@@ -29,7 +29,6 @@ SLACK = 1e-9        # of distances, for rounding
 _PLACED = "vec_id bigint, width int, core int, near array<int>, unit binary"
 _TILED = "set string, side int, block int, vec_id bigint, unit binary"
 _TREE = "set string, side int, block int, ids binary, units binary, levels array<binary>, radii array<binary>"
-_PAIRED = "pair string, second boolean, ids binary, units binary, levels array<binary>, radii array<binary>"
 _FOUND = "a bigint, b bigint, n bigint"
 
 
@@ -178,11 +177,9 @@ def _forest(pairs: np.ndarray) -> np.ndarray:
     return np.stack([ids[least[joined]], ids[joined]], axis=1)
 
 
-def compare(trees: pa.Table, cosine: float) -> pa.Table:
-    """Links between the two trees of a pair, or within one: rows (a, null, links of a), and pairs
-    (a, b, null) that join all linked vectors, if not by their own link."""
-    sides = [Tree.read(r) for r in sorted(trees.to_pylist(), key=lambda r: r["second"])]
-    a, b = sides[0], sides[-1]
+def compare(a: Tree, b: Tree, cosine: float) -> pa.Table:
+    """Links between two trees, or within one: rows (a, null, links of a), and pairs (a, b, null)
+    that join all linked vectors, if not by their own link."""
     ranges = linked_ranges(a, b, cosine)
     lo_a, hi_a, lo_b, hi_b = ranges.T
     counts = [(a.ids, _degrees(lo_a, hi_a, hi_b - lo_b, len(a.ids)) - (a is b))]
@@ -237,8 +234,8 @@ def _place(vectors: DataFrame, cosine: float) -> DataFrame:
     return vectors.where("vec_id is not null").mapInArrow(place, _PLACED)
 
 
-def _tiles(placed: DataFrame) -> tuple[DataFrame, dict[tuple[str, int], int]]:
-    """Vectors by the set in which they are compared, dealt into blocks, and the number of blocks.
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Vectors by the set in which they are compared, dealt into blocks.
 
     The vectors outside all cores are compared among each other. Those near a core (side 1) are
     compared with its members (side 0).
@@ -250,7 +247,19 @@ def _tiles(placed: DataFrame) -> tuple[DataFrame, dict[tuple[str, int], int]]:
     blocks = {k: -(-n // BLOCK) for k, n in sizes.items() if k[0].endswith("/-1") or (k[0], 1 - k[1]) in sizes}
     deal = rows.sparkSession.createDataFrame([(*k, n) for k, n in blocks.items()], "set string, side int, blocks int")
     return rows.join(F.broadcast(deal), ["set", "side"]).select(
-        "set", "side", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"), "vec_id", "unit"), blocks
+        "set", "side", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"), "vec_id", "unit")
+
+
+def tree_pairs(trees: DataFrame) -> DataFrame:
+    """Each pair of trees to be compared once: columns of the first tree, then of the second (``other_``).
+
+    Tasks read both sides from the stored trees. A shuffle would write every tree once for each
+    tree it meets, which grows with the square of their number.
+    """
+    other = trees.select(*[F.col(c).alias(f"other_{c}") for c in trees.columns])
+    alone = F.col("set").endswith("/-1")
+    return trees.join(other.hint("shuffle_replicate_nl"), (F.col("set") == F.col("other_set")) & F.when(
+        alone, F.col("block") <= F.col("other_block")).otherwise((F.col("side") == 0) & (F.col("other_side") == 1)))
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -264,7 +273,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     placed = stored(_place(vectors, cosine), "placed-vectors")
-    tiles, blocks = _tiles(placed)
+    tiles = _tiles(placed)
 
     def grow(tile: pa.Table) -> pa.Table:
         tree = Tree.build(np.asarray(tile["vec_id"]), np.stack([np.frombuffer(u.as_py()) for u in tile["unit"]]))
@@ -272,17 +281,15 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for r in batch.to_pylist():
-                alone = r["set"].endswith("/-1")
-                for other in range(blocks[r["set"], 0 if alone else 1 - r["side"]]):
-                    second = r["block"] > other if alone else r["side"] == 1
-                    low, high = (other, r["block"]) if second else (r["block"], other)
-                    yield from _rows([(f"{r['set']}:{low}:{high}", second, r["ids"], r["units"], r["levels"], r["radii"])],
-                                     _PAIRED).to_batches()
+            for k in range(batch.num_rows):
+                r = batch.slice(k, 1).to_pylist()[0]
+                a = Tree.read(r)
+                same = (r["side"], r["block"]) == (r["other_side"], r["other_block"])
+                b = a if same else Tree.read({c: r[f"other_{c}"] for c in ("ids", "units", "levels", "radii")})
+                yield from compare(a, b, cosine).to_batches()
 
     trees = stored(tiles.groupBy("set", "side", "block").applyInArrow(grow, _TREE), "cover-trees")
-    found = stored(trees.mapInArrow(meet, _PAIRED).groupBy("pair").applyInArrow(
-        lambda pair: compare(pair, cosine), _FOUND), "vector-links")
+    found = stored(tree_pairs(trees).mapInArrow(meet, _FOUND), "vector-links")
     cores = placed.where("core >= 0").groupBy("width", "core").agg(
         F.count(F.lit(1)).alias("size"), F.min("vec_id").alias("least"))
     inner = placed.where("core >= 0").select("vec_id", "width", "core").join(F.broadcast(cores), ["width", "core"])

@@ -330,6 +330,16 @@ def test_near_duplicate_vectors(spark, monkeypatch, block):
     assert all((found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True) for k, _ in odd)
 
 
+def test_trees_meet_once_and_without_a_shuffle(spark, tmp_path):
+    sets = [("8/-1", 0, block) for block in range(4)] + [("8/0", 0, 0), ("8/0", 0, 1), ("8/0", 1, 0), ("8/1", 0, 0)]
+    spark.createDataFrame(sets, "set string, side int, block int").write.parquet(str(tmp_path / "trees"))
+    pairs = cover_tree.tree_pairs(spark.read.parquet(str(tmp_path / "trees")))
+    found = sorted((r[0], (r[1], r[2]), (r[4], r[5])) for r in pairs.collect())
+    assert found == ([("8/-1", (0, a), (0, b)) for a in range(4) for b in range(a, 4)]
+                     + [("8/0", (0, 0), (1, 0)), ("8/0", (0, 1), (1, 0))])
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_forest_joins_what_the_pairs_join():
     rng = np.random.default_rng(8)
     for n in (0, 1, 40, 400):
