@@ -215,3 +215,14 @@ def test_new_input_under_the_same_path_is_seen(spark, sf001, tmp_path):
         f"{tmp_path}/usagers.parquet")
     after = medallion.gold_lake(spark, str(tmp_path), (2022,))
     assert medallion.read_facts(spark, after).count() < medallion.read_facts(spark, before).count()
+
+
+def test_layer_write_needs_no_sort_and_replaces_only_its_vintages(spark, tmp_path):
+    path = str(tmp_path / "layer")
+    rows = spark.range(40).select("id", (F.col("id") % 4 + 2019).cast("int").alias("_millesime"))
+    lk.write_vintages(rows, path)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    assert "Sort" not in runs.last().physicalPlanDescription()
+    lk.write_vintages(rows.where("_millesime = 2020").limit(3), path)
+    counts = {r["_millesime"]: r["count"] for r in spark.read.parquet(path).groupBy("_millesime").count().collect()}
+    assert counts == {2019: 10, 2020: 3, 2021: 10, 2022: 10}
