@@ -191,3 +191,16 @@ def test_retraining_never_sees_the_tested_vintage(spark, monkeypatch):
     assert found[2021, "kept"][2:] == found[2021, "retrained"][2:]
     assert [found[year, "retrained"][2] for year in (2021, 2022, 2023)] == [60, 120, 180]
     assert {found[year, "kept"][2:4] for year in (2021, 2022, 2023)} == {found[2021, "kept"][2:4]}
+
+
+def test_forest_training_rows_reach_every_core_in_a_fixed_order(spark):
+    count = 3 * tr.COSTLY_ROWS
+    rows = spark.range(count).coalesce(1).select(
+        F.col("id").cast("string").alias("accident_id"), (F.col("id") % 24).cast("double").alias("heure"),
+        (F.col("id") % 3 == 0).alias("is_grave"))
+    cores = spark.sparkContext.defaultParallelism
+    forest = [tr.prepare(tr.ModelSpec("random_forest", ("heure",)), r).rows for r in (rows, rows.repartition(5))]
+    assert [f.rdd.getNumPartitions() for f in forest] == [min(cores, 4)] * 2
+    assert forest[0].collect() == forest[1].collect() and forest[0].count() == count
+    boosted = tr.prepare(tr.ModelSpec("boosted_leafwise", ("heure",)), rows).rows
+    assert boosted.rdd.getNumPartitions() == 1
