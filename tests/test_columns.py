@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import time
 
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import (
-    age_band, decode, haversine_m, lenient_double, lenient_int, pad_left, route_key, strip,
+    WHITE_SPACE, age_band, decode, haversine_m, lenient_double, lenient_int, pad_left, route_key, strip,
 )
 from crashlens import presets
 
@@ -21,6 +22,24 @@ def test_strip_removes_unicode_blanks(spark):
     assert _one(spark, rows, "s string", strip("s")) == ["a", "b", "c", None, "d e"]
 
 
+def test_strip_equals_trimming_whatever_stands_at_the_ends(spark):
+    ends = ["", "a", "~", "!", "é", "\x7f", "~é", *WHITE_SPACE]
+    rows = [(a + middle + b,) for a in ends for middle in ("", "x y") for b in ends]
+    assert _one(spark, rows, "s string", strip("s")) == [r[0].strip(WHITE_SPACE) for r in rows]
+
+
+def test_clean_values_are_stripped_for_less_than_a_trim(spark):
+    text = spark.range(0, 1_000_000, 1, 1).select(F.concat(F.lit("a"), F.col("id").cast("string")).alias("s"))
+
+    def seconds(stripped):
+        start = time.perf_counter()
+        text.agg(F.sum(F.length(stripped))).collect()
+        return time.perf_counter() - start
+
+    runs = [(seconds(strip("s")), seconds(F.btrim("s", F.lit(WHITE_SPACE)))) for _ in range(3)]
+    assert min(r[0] for r in runs) < 0.8 * min(r[1] for r in runs)
+
+
 def test_lenient_int_reads_codes(spark):
     rows = [(" -1",), ("2",), ("abc",), ("",), ("05",), (None,), ("1.0",)]
     assert _one(spark, rows, "s string", lenient_int("s")) == [-1, 2, None, None, 5, None, None]
